@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import segments
+from ..operators import aggregates, bag, segments, windows
 from ..tables import read_table
 
 
@@ -43,3 +43,108 @@ def entity_listing(spark: SparkSession, data_dir: str, entity_type: str | None =
 
 def entity_count_latest(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return segments.entity_count_latest(read_table(spark, data_dir, "entities"), n)
+
+
+def _entities(spark, data_dir):
+    return read_table(spark, data_dir, "entities")
+
+
+def _series(spark, data_dir):
+    return read_table(spark, data_dir, "time_series_data")
+
+
+def _edges(spark, data_dir):
+    return read_table(spark, data_dir, "entity_relationships")
+
+
+def agg_count_sum_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.agg_count_sum_avg(_entities(spark, data_dir))
+
+
+def agg_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.agg_distinct(_series(spark, data_dir))
+
+
+def agg_conditional(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.agg_conditional(_entities(spark, data_dir))
+
+
+def agg_stddev_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.agg_stddev_corr(_entities(spark, data_dir))
+
+
+def agg_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.agg_percentiles(_entities(spark, data_dir))
+
+
+def agg_percentiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    return aggregates.agg_percentiles_approx(_entities(spark, data_dir), accuracy)
+
+
+def agg_having(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.agg_having(_entities(spark, data_dir))
+
+
+def agg_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.agg_nested(_entities(spark, data_dir))
+
+
+def series_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.series_monthly_rollup(_series(spark, data_dir))
+
+
+def status_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.status_profile(_entities(spark, data_dir))
+
+
+def win_percent_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.win_percent_rank(_entities(spark, data_dir))
+
+
+def win_percentile_global(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.win_percentile_global(_entities(spark, data_dir))
+
+
+def win_rank_of_agg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.win_rank_of_agg(_entities(spark, data_dir))
+
+
+def win_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.win_row_number(_entities(spark, data_dir))
+
+
+def win_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.win_lag(_series(spark, data_dir))
+
+
+def win_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.win_moving_avg(_series(spark, data_dir))
+
+
+def win_partition_agg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.win_partition_agg(_entities(spark, data_dir))
+
+
+def topk_per_group(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    return windows.topk_per_group(_entities(spark, data_dir), k)
+
+
+def sort_limit(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    return windows.sort_limit(_entities(spark, data_dir), n)
+
+
+def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.union_all(_edges(spark, data_dir))
+
+
+def attribute_typing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bag.attribute_typing(_entities(spark, data_dir))
+
+
+def json_key_exists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bag.json_key_exists(_entities(spark, data_dir))
+
+
+def relative_time_filter(spark: SparkSession, data_dir: str, as_of=None,
+                         interval: str = "6 months") -> DataFrame:
+    return bag.relative_time_filter(_entities(spark, data_dir), as_of, interval)
