@@ -6,9 +6,12 @@ These are the entry points a scheduler or notebook calls; the logic lives in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import aggregates, bag, segments, windows
+from ..operators import aggregates, bag, periods, segments, timeseries, windows
+from ..session import scratch_path
 from ..tables import read_table
 
 
@@ -148,3 +151,51 @@ def json_key_exists(spark: SparkSession, data_dir: str) -> DataFrame:
 def relative_time_filter(spark: SparkSession, data_dir: str, as_of=None,
                          interval: str = "6 months") -> DataFrame:
     return bag.relative_time_filter(_entities(spark, data_dir), as_of, interval)
+
+
+def month_series(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return timeseries.month_series(_entities(spark, data_dir), as_of)
+
+
+def series_join(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return timeseries.series_join(_entities(spark, data_dir), _series(spark, data_dir), as_of)
+
+
+def entity_month_growth(spark: SparkSession, data_dir: str, as_of=None,
+                        analysis_period: str = "6 months") -> DataFrame:
+    return timeseries.entity_month_growth(_entities(spark, data_dir), _series(spark, data_dir),
+                                          as_of, analysis_period)
+
+
+def segment_trend(spark: SparkSession, data_dir: str, as_of=None,
+                  analysis_period: str = "6 months") -> DataFrame:
+    return timeseries.segment_trend(entity_month_growth(spark, data_dir, as_of, analysis_period))
+
+
+def time_series_patterns(spark: SparkSession, data_dir: str, as_of=None,
+                         analysis_period: str = "6 months") -> DataFrame:
+    return timeseries.time_series_patterns(_entities(spark, data_dir), _series(spark, data_dir),
+                                           as_of, analysis_period)
+
+
+def time_series_patterns_static(spark: SparkSession, data_dir: str, as_of=None,
+                                analysis_period: str = "6 months") -> DataFrame:
+    return timeseries.time_series_patterns(_entities(spark, data_dir), None, as_of, analysis_period)
+
+
+def time_series_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the series month-partitioned to ``output_dir`` (a fresh folder) and read it back."""
+    path = output_dir or scratch_path(spark, f"time_series_{uuid.uuid4().hex}")
+    timeseries.write_series(_series(spark, data_dir), path)
+    back = spark.read.parquet(path)
+    return back.select("entity_id", "metric_date", "metric_type", "value", "quality_score", "tags",
+                       "metric_month")
+
+
+def join_period_range(spark: SparkSession, data_dir: str, as_of=None, timeframe: str = "3 months") -> DataFrame:
+    return periods.join_period_range(_entities(spark, data_dir), as_of, timeframe)
+
+
+def multi_dimensional_analytics(spark: SparkSession, data_dir: str, as_of=None,
+                                timeframe: str = "3 months") -> DataFrame:
+    return periods.multi_dimensional_analytics(_entities(spark, data_dir), as_of, timeframe)
