@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import aggregates, bag, periods, segments, timeseries, windows
+from ..operators import aggregates, bag, graph, periods, segments, timeseries, windows
 from ..session import scratch_path
 from ..tables import read_table
 
@@ -199,3 +199,27 @@ def join_period_range(spark: SparkSession, data_dir: str, as_of=None, timeframe:
 def multi_dimensional_analytics(spark: SparkSession, data_dir: str, as_of=None,
                                 timeframe: str = "3 months") -> DataFrame:
     return periods.multi_dimensional_analytics(_entities(spark, data_dir), as_of, timeframe)
+
+
+def graph_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.graph_roots(_entities(spark, data_dir), _edges(spark, data_dir))
+
+
+def graph_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.graph_paths(_entities(spark, data_dir), _edges(spark, data_dir))
+
+
+def path_recurrence_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.path_recurrence_count(_entities(spark, data_dir), _edges(spark, data_dir))
+
+
+def path_revenue_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.path_revenue_sum(_entities(spark, data_dir), _edges(spark, data_dir))
+
+
+def relationship_network(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return graph.relationship_network(_entities(spark, data_dir), _edges(spark, data_dir), root)
+
+
+def relationship_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.relationship_descendants(_entities(spark, data_dir), _edges(spark, data_dir))
