@@ -59,10 +59,9 @@ def field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, f"${steps}", "variant")
 
 
-def kind(x: Column) -> Column:
-    """JSON kind of a VARIANT value; NULL if absent."""
-    s = F.schema_of_variant(x)
-    return (F.when(x.isNull(), F.lit(None).cast("string"))
+def kind_of_schema(s: Column) -> Column:
+    """JSON kind from a value's ``schema_of_variant`` text; NULL if absent."""
+    return (F.when(s.isNull(), F.lit(None).cast("string"))
             .when(s == "VOID", F.lit(NULL))
             .when(s == "STRING", F.lit(STRING))
             .when(s == "BOOLEAN", F.lit(BOOLEAN))
@@ -71,6 +70,21 @@ def kind(x: Column) -> Column:
             .otherwise(F.lit(NUMBER)))
 
 
+def kind(x: Column) -> Column:
+    """JSON kind of a VARIANT value; NULL if absent."""
+    return kind_of_schema(F.schema_of_variant(x))
+
+
+def text_of_schema(s: Column, x: Column) -> Column:
+    """Text of a VARIANT value; a JSON number written with a fraction keeps it ("44.0").
+
+    The variant reader stores such a number as a DECIMAL with trailing zeros
+    dropped, so a whole value gets its ".0" back here.
+    """
+    t = F.try_variant_get(x, "$", "string")
+    return F.when(s.startswith("DECIMAL") & ~t.contains("."), F.concat(t, F.lit(".0"))).otherwise(t)
+
+
 def is_object(v: Column) -> Column:
     """True when the parsed value is a JSON object (false for other JSON and for non-JSON)."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
@@ -100,7 +114,8 @@ def _typed_from(k: Column, t: Column, x: Column) -> Column:
 
 def typed(x: Column) -> Column:
     """Typed field struct of a VARIANT value."""
-    return _typed_from(kind(x), text(x), x)
+    s = F.schema_of_variant(x)
+    return _typed_from(kind_of_schema(s), text_of_schema(s, x), x)
 
 
 def typed_literal(value: float) -> Column:
@@ -138,15 +153,17 @@ def f(path: str) -> Column:
 def with_typed_fields(df: DataFrame, v: str = "v", paths=RECORD_FIELDS) -> DataFrame:
     """Add one typed field struct per path.
 
-    The variant lookups, their kinds and texts, and the structs are three
-    projections; since each value feeds several members of the next step, the
+    The variant lookups, their schemas, their kinds and texts, and the structs
+    are separate projections; since each value feeds several members of the next step, the
     optimizer keeps them apart and evaluates every lookup once. Unused fields
     are pruned.
     """
     raw = {p: "_raw_" + field_column(p) for p in paths}
     step = df.select("*", *[field(F.col(v), p).alias(raw[p]) for p in paths])
-    kinds = step.select("*", *[c for p in paths for c in (kind(F.col(raw[p])).alias(raw[p] + "_k"),
-                                                          text(F.col(raw[p])).alias(raw[p] + "_t"))])
+    schemas = step.select("*", *[F.schema_of_variant(F.col(raw[p])).alias(raw[p] + "_s") for p in paths])
+    kinds = schemas.select("*", *[c for p in paths for c in (
+        kind_of_schema(F.col(raw[p] + "_s")).alias(raw[p] + "_k"),
+        text_of_schema(F.col(raw[p] + "_s"), F.col(raw[p])).alias(raw[p] + "_t"))])
     return kinds.select(*df.columns, *[
         _typed_from(F.col(raw[p] + "_k"), F.col(raw[p] + "_t"), F.col(raw[p])).alias(field_column(p))
         for p in paths])

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import jsonsql as J
 from ..functions import records as R
 
 RECORD_KEY = ["file_key", "etag", "record_index"]
@@ -304,3 +305,166 @@ def export_control_totals(versions: DataFrame, records: DataFrame) -> DataFrame:
     return (rows.select("file_key", "etag", "check_name", "stated", computed.alias("computed"))
             .withColumn("ok", F.coalesce(F.abs(F.col("stated") - F.col("computed")) <= TOLERANCE,
                                          F.lit(False))))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# The same rules in plain SQL over the landing tables, built from the
+# fragments of ``entiflow.functions.jsonsql``; tests compare them with the
+# Spark plans above.
+
+_OBJ_RECORDS = f"""object_records AS (
+    SELECT file_key, etag, record_index, record AS raw,
+           CASE WHEN {J.OBJECT_ROWS} THEN record END AS record
+    FROM landing_records)"""
+
+
+def _validation_sql() -> str:
+    rid_kind = J.record_id_kind()
+    checks = [("record IS NULL", "Record must be an object"),
+              (f"{rid_kind} IS NULL OR {rid_kind} = 'null' OR ({rid_kind} = 'string' AND {J.record_id_text()} = '')",
+               "id is required"),
+              (f"{rid_kind} NOT IN ('string', 'number')", "id must be a string or number")]
+    for f in NAME_FIELDS:
+        checks.append((f"{J.present(f)} AND NOT coalesce({J.kind(f)} = 'string' AND "
+                       f"length({J.text(f)}) BETWEEN 1 AND 255, false)", f"{f} must be 1-255 characters"))
+    for f in NUMERIC_FIELDS:
+        checks.append((f"{J.present(f)} AND NOT coalesce({J.num(f)} >= 0, false)",
+                       f"{f} must be a non-negative number"))
+    has_name = " OR ".join(f"coalesce({J.kind(f)} = 'string' AND {J.text(f)} <> '', false)" for f in NAME_FIELDS)
+    checks.append((f"NOT ({has_name})", "No name field found"))
+    return "(CASE " + " ".join(f"WHEN {c} THEN '{m}'" for c, m in checks) + " END)"
+
+
+RECORD_VALIDATION_SQL = f"""
+WITH {_OBJ_RECORDS},
+checked AS (SELECT file_key, etag, record_index, {_validation_sql()} AS error FROM object_records)
+SELECT file_key, etag, record_index, error IS NULL AS is_valid, error FROM checked
+"""
+
+_ZERO = "0"
+_TWO_TIER = (f"(CASE WHEN coalesce({J.or_chain(['annual_revenue', 'revenue'], J.num, _ZERO)} > 1000000, false) "
+             f"THEN 'medium_business' ELSE 'small_business' END)")
+_R3 = J.or_chain(["annual_revenue", "revenue", "financials.annualRevenue"], J.num, _ZERO)
+_E3 = J.or_chain(["employee_count", "employees", "hrData.employeeCount"], J.num, _ZERO)
+_THREE_TIER = (f"(CASE WHEN coalesce({_R3} > 10000000, false) OR coalesce({_E3} > 1000, false) "
+               f"THEN 'large_enterprise' WHEN coalesce({_R3} > 1000000, false) OR coalesce({_E3} > 100, false) "
+               f"THEN 'medium_business' ELSE 'small_business' END)")
+
+
+def _quality_sql() -> str:
+    any_name = " OR ".join(J.present_not_null(f) for f in NAME_FIELDS)
+    parts = [f"(CASE WHEN {J.present_not_null('id')} THEN 50 ELSE 0 END)",
+             f"(CASE WHEN {any_name} THEN 50 ELSE 0 END)"]
+    for fields in (["annual_revenue", "revenue"], ["employee_count", "employees"]):
+        truthy = J.or_chain(fields, J.truthy)
+        value = J.or_chain(fields, J.num)
+        parts.append(f"(CASE WHEN {truthy} AND coalesce({value} < 0, false) THEN 25 ELSE 0 END)")
+    return f"CAST(greatest({parts[0]} + {parts[1]} - {parts[2]} - {parts[3]}, 0) AS INTEGER)"
+
+
+ENTITY_TYPE_2TIER_SQL = f"""
+WITH {_OBJ_RECORDS}
+SELECT file_key, etag, record_index, {_TWO_TIER} AS entity_type FROM object_records WHERE record IS NOT NULL
+"""
+
+ENTITY_TYPE_3TIER_SQL = f"""
+WITH {_OBJ_RECORDS}
+SELECT file_key, etag, record_index, {_THREE_TIER} AS entity_type FROM object_records WHERE record IS NOT NULL
+"""
+
+DATA_QUALITY_SCORE_SQL = f"""
+WITH {_OBJ_RECORDS}
+SELECT file_key, etag, record_index, {_quality_sql()} AS data_quality
+FROM object_records WHERE record IS NOT NULL
+"""
+
+
+def _fallback_sql() -> str:
+    cols = []
+    for target, fields in SIMPLE_FIELDS.items():
+        cols.append(f"{J.or_chain(list(fields), J.text)} AS {target}")
+        cols.append(f"{J.chosen_name(list(fields))} AS chosen_{target}")
+    return ", ".join(cols)
+
+
+FIELD_FALLBACK_SQL = f"""
+WITH {_OBJ_RECORDS}
+SELECT file_key, etag, record_index, {_fallback_sql()} FROM object_records WHERE record IS NOT NULL
+"""
+
+_COUNT = "CAST(trunc({}) AS BIGINT)"
+
+_SIMPLE_ROWS_SQL = f"""
+WITH {_OBJ_RECORDS},
+versions AS (SELECT DISTINCT file_key, etag FROM landing_files),
+tagged AS (SELECT o.*, {J.source_tag('o.file_key')} AS tag
+           FROM object_records o JOIN versions v ON o.file_key = v.file_key AND o.etag = v.etag
+           WHERE o.record IS NOT NULL)
+SELECT file_key, etag, record_index,
+       tag || '_' || {J.record_id_text()} AS canonical_id,
+       tag || '-system' AS source_system,
+       {J.or_chain(list(SIMPLE_FIELDS['name']), J.text)} AS name,
+       {J.or_chain(list(SIMPLE_FIELDS['revenue']), J.num)} AS revenue,
+       {_COUNT.format(J.or_chain(list(SIMPLE_FIELDS['employees']), J.num))} AS employees,
+       {_TWO_TIER} AS entity_type,
+       'active' AS status,
+       raw AS record
+FROM tagged
+"""
+
+
+def _canonical_sql() -> str:
+    layouts = {"crm-system": SIMPLE_FIELDS, "erp-system": ERP_FIELDS, "legacy-system": LEGACY_FIELDS}
+
+    def per_system(fn):
+        return "(CASE " + " ".join(f"WHEN system = '{s}' THEN {fn(layout)}" for s, layout in layouts.items()) + " END)"
+
+    return f"""
+WITH {_OBJ_RECORDS},
+versions AS (
+    SELECT file_key, etag, arg_min(envelope, arrived_at) AS envelope FROM landing_files GROUP BY file_key, etag),
+envelopes AS (
+    SELECT file_key, etag,
+           CASE WHEN json_valid(envelope) AND json_type(envelope) = 'OBJECT'
+                     AND json_type(envelope, '$.records') = 'ARRAY' THEN 'ok' END AS status,
+           CASE WHEN json_valid(envelope) THEN
+                CASE WHEN json_type(envelope, '$.sourceSystem') = 'VARCHAR' THEN json_extract_string(envelope, '$.sourceSystem')
+                     WHEN json_type(envelope, '$.metadata.sourceSystem') = 'VARCHAR'
+                     THEN json_extract_string(envelope, '$.metadata.sourceSystem') END END AS written
+    FROM versions),
+systems AS (
+    SELECT file_key, etag, status,
+           CASE WHEN written = 'crm' THEN 'crm-system'
+                WHEN written IN ('crm-system', 'erp-system', 'legacy-system') THEN written END AS system
+    FROM envelopes),
+checked AS (
+    SELECT o.*, s.system, {_validation_sql()} AS error
+    FROM object_records o JOIN systems s ON o.file_key = s.file_key AND o.etag = s.etag
+    WHERE s.status = 'ok' AND s.system IS NOT NULL)
+SELECT file_key, etag, record_index,
+       (CASE system WHEN 'crm-system' THEN 'crm' WHEN 'erp-system' THEN 'erp' ELSE 'legacy' END)
+           || '_' || {J.record_id_text()} AS canonical_id,
+       system AS source_system,
+       CASE WHEN system = 'legacy-system' THEN 'business_entity' ELSE {_THREE_TIER} END AS entity_type,
+       {per_system(lambda L: J.or_chain(list(L['name']), J.text))} AS name,
+       {per_system(lambda L: J.or_chain(list(L['revenue']), J.num))} AS revenue,
+       {_COUNT.format(per_system(lambda L: J.or_chain(list(L['employees']), J.num)))} AS employees,
+       {per_system(lambda L: J.or_chain(list(L['industry']), J.text))} AS industry,
+       {J.record_id_text()} AS source_id,
+       {_quality_sql()} AS data_quality
+FROM checked WHERE error IS NULL
+"""
+
+
+_CANONICAL = _canonical_sql()
+
+MAP_CANONICAL_SQL = (f"SELECT {', '.join(CANONICAL_COLUMNS)} FROM ({_CANONICAL}) canonical")
+
+STAMP_METADATA_SQL = (
+    "SELECT file_key, etag, record_index, source_id, "
+    "(SELECT max(arrived_at) FROM landing_files)::TIMESTAMP AS extraction_date, data_quality, "
+    f"'{TRANSFORMATION_VERSION}' AS transformation_version FROM ({_CANONICAL}) canonical")
+
+MAP_SIMPLE_SQL = f"SELECT {', '.join(SIMPLE_COLUMNS)} FROM ({_SIMPLE_ROWS_SQL}) simple_rows"
+SIMPLE_ROWS_SQL = _SIMPLE_ROWS_SQL

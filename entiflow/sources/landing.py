@@ -134,3 +134,47 @@ def source_from_path(landing_files: DataFrame) -> DataFrame:
     keys = landing_files.select("file_key").distinct()
     return keys.select("file_key", decoded_key(F.col("file_key")).alias("decoded_key"),
                        source_tag(F.col("file_key")).alias("source_tag"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LANDING_FILE_VERSIONS_SQL = """
+WITH v AS (
+    SELECT file_key, etag, min(arrived_at) AS first_arrived_at, count(*) AS notice_count,
+           arg_min(byte_size, arrived_at) AS byte_size
+    FROM landing_files GROUP BY file_key, etag),
+s AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY file_key ORDER BY first_arrived_at, etag) AS INTEGER) AS version_seq
+    FROM v)
+SELECT file_key, etag, first_arrived_at, notice_count, version_seq,
+       version_seq = max(version_seq) OVER (PARTITION BY file_key) AS is_latest, byte_size
+FROM s
+"""
+
+ENVELOPE_PARSE_SQL = """
+WITH v AS (
+    SELECT file_key, etag, arg_min(envelope, arrived_at) AS envelope
+    FROM landing_files GROUP BY file_key, etag),
+j AS (SELECT file_key, etag, CASE WHEN json_valid(envelope) AND json_type(envelope) = 'OBJECT'
+                                  THEN envelope END AS env FROM v),
+c AS (SELECT file_key, etag, count(*) AS n FROM landing_records GROUP BY file_key, etag)
+SELECT j.file_key, j.etag,
+       CASE WHEN env IS NULL THEN 'not_json'
+            WHEN json_type(env, '$.records') IS NULL THEN 'no_records'
+            WHEN json_type(env, '$.records') <> 'ARRAY' THEN 'records_not_array'
+            ELSE 'ok' END AS status,
+       CASE WHEN json_type(env, '$.sourceSystem') = 'VARCHAR' THEN json_extract_string(env, '$.sourceSystem')
+            WHEN json_type(env, '$.metadata.sourceSystem') = 'VARCHAR'
+            THEN json_extract_string(env, '$.metadata.sourceSystem') END AS source_system,
+       coalesce(json_extract_string(env, '$.batchId'), json_extract_string(env, '$.metadata.exportId')) AS batch_id,
+       CASE WHEN json_type(env, '$.metadata.recordCount') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+            THEN CAST(trunc(CAST(json_extract(env, '$.metadata.recordCount') AS DOUBLE)) AS BIGINT) END AS stated_count,
+       coalesce(c.n, 0) AS record_count
+FROM j LEFT JOIN c ON j.file_key = c.file_key AND j.etag = c.etag
+"""
+
+SOURCE_FROM_PATH_SQL = """
+SELECT file_key, url_decode(replace(file_key, '+', ' ')) AS decoded_key,
+       CASE WHEN contains(url_decode(replace(file_key, '+', ' ')), 'crm') THEN 'crm' ELSE 'erp' END AS source_tag
+FROM (SELECT DISTINCT file_key FROM landing_files) k
+"""
