@@ -426,8 +426,9 @@ versions AS (
     SELECT file_key, etag, arg_min(envelope, arrived_at) AS envelope FROM landing_files GROUP BY file_key, etag),
 envelopes AS (
     SELECT file_key, etag,
-           CASE WHEN json_valid(envelope) AND json_type(envelope) = 'OBJECT'
-                     AND json_type(envelope, '$.records') = 'ARRAY' THEN 'ok' END AS status,
+           CASE WHEN json_valid(envelope) THEN
+                CASE WHEN json_type(envelope) = 'OBJECT' AND json_type(envelope, '$.records') = 'ARRAY'
+                     THEN 'ok' END END AS status,
            CASE WHEN json_valid(envelope) THEN
                 CASE WHEN json_type(envelope, '$.sourceSystem') = 'VARCHAR' THEN json_extract_string(envelope, '$.sourceSystem')
                      WHEN json_type(envelope, '$.metadata.sourceSystem') = 'VARCHAR'
