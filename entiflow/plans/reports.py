@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import aggregates, bag, graph, periods, segments, timeseries, windows
+from ..operators import aggregates, bag, graph, periods, segments, similarity, timeseries, windows
 from ..session import scratch_path
 from ..tables import read_table
 
@@ -223,3 +223,11 @@ def relationship_network(spark: SparkSession, data_dir: str, root: str | None =
 
 def relationship_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.relationship_descendants(_entities(spark, data_dir), _edges(spark, data_dir))
+
+
+def trigram_similarity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    return similarity.trigram_similarity(_entities(spark, data_dir), threshold)
+
+
+def data_integrity_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.data_integrity_analysis(_entities(spark, data_dir))
