@@ -336,6 +336,11 @@ def _validation_sql() -> str:
     return "(CASE " + " ".join(f"WHEN {c} THEN '{m}'" for c, m in checks) + " END)"
 
 
+VALIDATED_RECORDS_SQL = f"""
+WITH {_OBJ_RECORDS}
+SELECT file_key, etag, record_index, raw AS record, {_validation_sql()} AS error FROM object_records
+"""
+
 RECORD_VALIDATION_SQL = f"""
 WITH {_OBJ_RECORDS},
 checked AS (SELECT file_key, etag, record_index, {_validation_sql()} AS error FROM object_records)
@@ -469,3 +474,26 @@ STAMP_METADATA_SQL = (
 
 MAP_SIMPLE_SQL = f"SELECT {', '.join(SIMPLE_COLUMNS)} FROM ({_SIMPLE_ROWS_SQL}) simple_rows"
 SIMPLE_ROWS_SQL = _SIMPLE_ROWS_SQL
+
+
+def _control_sql() -> str:
+    figures = {"records": "f.records", "lifetime_value": "f.lifetime_value", "annual_revenue": "f.annual_revenue"}
+    parts = []
+    for name, path, figure in CONTROL_CHECKS:
+        computed = f"coalesce({figures[figure]}, 0.0)" if figure == "records" else figures[figure]
+        parts.append(f"SELECT s.file_key, s.etag, '{name}' AS check_name, {J.num(path, 'envelope')} AS stated, "
+                     f"{computed} AS computed FROM s LEFT JOIN f ON s.file_key = f.file_key AND s.etag = f.etag")
+    return "\nUNION ALL\n".join(parts)
+
+
+EXPORT_CONTROL_TOTALS_SQL = f"""
+WITH {_OBJ_RECORDS},
+v AS (SELECT file_key, etag, arg_min(envelope, arrived_at) AS envelope FROM landing_files GROUP BY file_key, etag),
+s AS (SELECT * FROM v WHERE CASE WHEN json_valid(envelope) THEN json_type(envelope, '$.summary') = 'OBJECT'
+                            ELSE false END),
+f AS (SELECT file_key, etag, CAST(count(*) AS DOUBLE) AS records,
+             sum({J.num("lifetime_value")}) AS lifetime_value, avg({J.num("annual_revenue")}) AS annual_revenue
+      FROM object_records WHERE record IS NOT NULL GROUP BY file_key, etag),
+c AS ({_control_sql()})
+SELECT *, coalesce(abs(stated - computed) <= {TOLERANCE}, false) AS ok FROM c
+"""

@@ -21,7 +21,7 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "entiflow",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra_conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with entiflow's defaults.
 
     On a cluster the master and partition count come from the submit
@@ -34,6 +34,8 @@ def build_session(master: str | None = None, app_name: str = "entiflow",
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra_conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
