@@ -35,6 +35,35 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(id, component) for every vertex of the undirected ``edges`` (src, dst); component = smallest id.
+
+    Min-label propagation with pointer jumping. Each vertex starts with the
+    smallest id among itself and its neighbours; every round it takes the
+    smallest label of its neighbours, then the label of its label, which
+    halves the distance to the smallest id of long chains. Labels only shrink
+    and stay inside the component, so the loop stops when a round changes
+    none, and then every vertex holds its component's smallest id. Each round
+    is a join and a partial min aggregate; its result is checkpointed, so
+    lineage stays one round deep. There is no cap on the number of rounds.
+    """
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    und = _checkpoint(both.filter(F.col("src") != F.col("dst")).distinct())
+    labels = _checkpoint(und.groupBy("src").agg(F.min("dst").alias("m"))
+                         .select(F.col("src").alias("id"), F.least("src", "m").alias("label")))
+    while True:
+        nb = (und.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nb_label")), "dst")
+              .groupBy(F.col("src").alias("id")).agg(F.min("nb_label").alias("nb_label")))
+        step = labels.join(nb, "id").select("id", F.least("label", "nb_label").alias("label"))
+        hop = step.select(F.col("id").alias("label"), F.col("label").alias("hop_label"))
+        new = _checkpoint(step.join(hop, "label").select("id", F.least("label", "hop_label").alias("label")))
+        changed = (new.join(labels.select("id", F.col("label").alias("old")), "id")
+                   .filter(F.col("label") != F.col("old")).limit(1).count())
+        labels = new
+        if changed == 0:
+            return labels.select("id", F.col("label").alias("component"))
+
+
 def edge_multiplicity(edges: DataFrame) -> DataFrame:
     """(parent, child, n): how many edge rows join the two entities, all types and validity."""
     return (edges.groupBy(F.col("parent_entity_id").alias("parent"),

@@ -231,3 +231,7 @@ def trigram_similarity(spark: SparkSession, data_dir: str, threshold: float = 0.
 
 def data_integrity_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.data_integrity_analysis(_entities(spark, data_dir))
+
+
+def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.duplicate_clusters(_entities(spark, data_dir))
