@@ -25,14 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.attributes import as_number, key_exists, parse_attributes
-from ..session import checkpoint_dir
+from ..session import materialize
 
 MAX_DEPTH = 5
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "graph")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
