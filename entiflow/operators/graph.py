@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.attributes import as_number, key_exists, parse_attributes
-from ..session import materialize
+from ..session import discard, materialize
 
 MAX_DEPTH = 5
 
@@ -58,8 +58,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         new = _checkpoint(step.join(hop, "label").select("id", F.least("label", "hop_label").alias("label")))
         changed = (new.join(labels.select("id", F.col("label").alias("old")), "id")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
+        discard(labels)
         labels = new
         if changed == 0:
+            discard(und)
             return labels.select("id", F.col("label").alias("component"))
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,23 +47,32 @@ def build_session(master: str | None = None, app_name: str = "entiflow",
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset
-    (a local run) a fresh folder under the system temp area is made and set.
+    Reads ``spark.checkpoint.dir`` from the session. Only a local master may leave it
+    unset; a fresh folder under the system's temporary area is then made and set. On a
+    cluster such a folder would be visible to one machine alone, so that is an error.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        conf_dir = spark.sparkContext.getCheckpointDir()
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not conf_dir:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"spark.checkpoint.dir must name a folder that all machines of {master} share")
         conf_dir = tempfile.mkdtemp(prefix="entiflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", conf_dir)
-    spark.sparkContext.setCheckpointDir(conf_dir)
-    return spark.sparkContext.getCheckpointDir() or conf_dir
+    return conf_dir
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path for an intermediate table inside the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, name)
+    return os.path.join(checkpoint_dir(spark), name)
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared checkpoint folder that no other job uses."""
+    return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+#: Folders that ``materialize`` wrote in this process, by the frame that reads them.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def materialize(df: DataFrame, name: str = "step") -> DataFrame:
@@ -71,6 +82,18 @@ def materialize(df: DataFrame, name: str = "step") -> DataFrame:
     once: a reliable checkpoint of an unpersisted frame runs it a second time
     to write the files. Executors lost later re-read the written table.
     """
-    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    path = scratch_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is known, so no job is needed to infer it.
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[out] = path
+    return out
+
+
+def discard(df: DataFrame) -> None:
+    """Remove the table behind a frame that ``materialize`` returned, once nothing reads it any more."""
+    path = _written.pop(df, None)
+    if path:
+        jvm = df.sparkSession._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
