@@ -82,5 +82,6 @@ def tokenizer_file_encoder(path: str, drops_space: bool) -> SegmentEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
     return SegmentEncoder(bare_words if drops_space else blank_words,
                           lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
