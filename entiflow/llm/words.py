@@ -41,7 +41,7 @@ def _powers(base: int, log_size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def _mix(h: np.ndarray) -> np.ndarray:
+def mix(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all bits."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -53,7 +53,7 @@ def _ranges(values: np.ndarray, starts, ends, base: int) -> np.ndarray:
     power, inverse = _powers(base, max(20, int(len(values)).bit_length()))
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[:len(values)], out=total[1:])
-    return _mix((total[ends] - total[starts]) * inverse[starts])
+    return mix((total[ends] - total[starts]) * inverse[starts])
 
 
 def word_spans(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -64,10 +64,15 @@ def word_spans(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return data, edges[::2], edges[1::2], np.searchsorted(edges[::2], offsets)
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each run of bytes."""
+    return _ranges(data.astype(np.uint64) + np.uint64(1), starts, ends, _BYTE_BASE)
+
+
 def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word of every text, and the index of each text's first word (one more at the end)."""
     data, starts, ends, first = word_spans(texts)
-    return _ranges(data.astype(np.uint64) + np.uint64(1), starts, ends, _BYTE_BASE), first
+    return hash_spans(data, starts, ends), first
 
 
 def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
