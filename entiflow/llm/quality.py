@@ -30,6 +30,8 @@ COMMON_WORDS, COMMON_WORD_CHARS = 24, 5
 #: Largest distances of an acceptable document, and the lengths from which they are judged.
 MAX_CHARACTER_DISTANCE, MIN_CHARACTERS = 0.32, 200
 MAX_WORD_DISTANCE, MIN_JUDGED_WORDS = 0.45, 50
+#: Parts that each document adds to the histograms of its language.
+DOCUMENT_WEIGHT = 1_000_000
 #: Classes of characters besides small letters; each is counted in what the ones before it have left.
 CLASSES = {"mark": r"\p{Punct}+", "capital": "[A-Z]+", "letter": r"\p{L}+", "digit": "[0-9]+"}
 RULES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "character_distance", "word_distance",
@@ -63,15 +65,18 @@ def shares(counts: Column, total: Column) -> Column:
 def language_references(documents: DataFrame) -> DataFrame:
     """For every ``lang`` the shares of its character classes and of its most common words.
 
+    Every document weighs the same, so that a few huge ones can't pass for their language.
     ``common`` holds the words, ``word_shares`` their shares and that of all other words.
     Documents without a language count as one language.
     """
-    characters = with_characters(documents.select("lang", "text")).groupBy("lang").agg(
-        F.sum("word_chars").alias("total"), F.array(*(F.sum(F.col("n_characters")[i]) for i in range(len(CLASSES) + 2))).alias("n"))
-    characters = characters.select("lang", shares(F.col("n"), F.col("total")).alias("character_shares"))
-    word = F.when(F.length("word") <= COMMON_WORD_CHARS, F.col("word"))
-    counts = (documents.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
-              .groupBy("lang", word.alias("word")).count())
+    characters = with_characters(documents.select("lang", "text")).filter("word_chars > 0")
+    parts = [F.expr(f"sum({DOCUMENT_WEIGHT} * n_characters[{i}] div word_chars)") for i in range(len(CLASSES) + 2)]
+    characters = characters.groupBy("lang").agg(F.array(*parts).alias("n")).select("lang", bound(
+        F.col("n"), lambda n: shares(n, F.aggregate(n, F.lit(0).cast("long"), lambda a, x: a + x))).alias("character_shares"))
+    words = documents.select("lang", words_of(F.col("text")).alias("words"))
+    words = words.select("lang", F.expr(f"{DOCUMENT_WEIGHT} div greatest(size(words), 1)").alias("weight"), F.explode("words").alias("word"))
+    short = F.when(F.length("word") <= COMMON_WORD_CHARS, F.col("word"))
+    counts = words.groupBy("lang", short.alias("word")).agg(F.sum("weight").alias("count"))
     ranked = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     top = counts.filter("word is not null").withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= COMMON_WORDS)
     top = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
@@ -93,24 +98,33 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(total, F.lit(0.0)) / 2)
 
 
-def with_repeat_words(documents: DataFrame) -> DataFrame:
-    """Adds ``n_repeat_words``: how many of ``words`` lie in a window of ``WINDOW`` words found twice or more."""
-    hashed = F.transform("words", lambda w: F.xxhash64(w))
-    windows = F.slice(F.transform("hashes", lambda h, i: F.xxhash64(h, *(F.get("hashes", i + k) for k in range(1, WINDOW)))),
-                      1, F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0)))
-    placed = F.sort_array(F.transform("hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+def bound(value: Column, body) -> Column:
+    """``body(value)`` with the value computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
 
-    def same(e: Column, i: Column) -> Column:
-        return F.coalesce(F.get("placed", i)["hash"] == e["hash"], F.lit(False))
 
-    places = F.sort_array(F.transform(F.filter("placed", lambda e, i: same(e, i - 1) | same(e, i + 1)), lambda e: e["at"]))
-    covered = F.transform("places", lambda at, i: F.least(F.lit(WINDOW), F.coalesce(F.get("places", i + 1) - at, F.lit(WINDOW))))
-    return (documents.withColumn("hashes", hashed).withColumn("hashes", windows)
-            # Most texts repeat no window and need no sort.
-            .withColumn("placed", F.when(F.size(F.array_distinct("hashes")) < F.size("hashes"), placed))
-            .withColumn("places", places)
-            .withColumn("n_repeat_words", F.coalesce(F.aggregate(covered, F.lit(0), lambda a, x: a + x), F.lit(0)).cast("long"))
-            .drop("hashes", "placed", "places"))
+def repeat_words(words: Column) -> Column:
+    """How many words lie in a window of ``WINDOW`` words found twice or more."""
+    def windows(hashes: Column) -> Column:
+        rolling = F.transform(hashes, lambda h, i: F.xxhash64(h, *(F.get(hashes, i + k) for k in range(1, WINDOW))))
+        return F.slice(rolling, 1, F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(0)))
+
+    def places(placed: Column) -> Column:
+        def same(e: Column, i: Column) -> Column:
+            return F.coalesce(F.get(placed, i)["hash"] == e["hash"], F.lit(False))
+
+        return F.sort_array(F.transform(F.filter(placed, lambda e, i: same(e, i - 1) | same(e, i + 1)), lambda e: e["at"]))
+
+    def covered(at: Column) -> Column:
+        steps = F.transform(at, lambda x, i: F.least(F.lit(WINDOW), F.coalesce(F.get(at, i + 1) - x, F.lit(WINDOW))))
+        return F.aggregate(steps, F.lit(0), lambda a, x: a + x)
+
+    def in_repeated(hashes: Column) -> Column:
+        placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+        # Most texts repeat no window and need no sort.
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), bound(bound(placed, places), covered)).otherwise(0)
+
+    return bound(bound(F.transform(words, lambda w: F.xxhash64(w)), windows), in_repeated)
 
 
 def rate_documents(documents: DataFrame) -> DataFrame:
@@ -123,7 +137,8 @@ def rate_documents(documents: DataFrame) -> DataFrame:
     """
     whole = documents.select(F.struct("*").alias("document"), "lang", F.coalesce("text", F.lit("")).alias("text"))
     references = materialize(language_references(whole), "languages")
-    rated = with_repeat_words(with_characters(whole).withColumn("words", words_of(F.col("text"))))
+    rated = with_characters(whole).withColumn("words", words_of(F.col("text")))
+    rated = rated.withColumn("n_repeat_words", repeat_words(F.col("words")).cast("long"))
     rated = rated.join(references, F.expr("lang <=> reference_lang"), "left")
     n, common = F.size("words"), F.array(*(F.coalesce(F.size(F.array_remove("words", F.get("common", F.lit(i)))), F.size("words"))
                                            for i in range(COMMON_WORDS)))

@@ -46,16 +46,15 @@ def test_counts_and_verdicts(spark, texts):
     assert not any(rated[i].kept for i in range(len(texts) - 43, len(texts) - 40))
     kept = quality.keep_good_documents(documents(spark, texts))
     assert kept.columns == documents(spark, texts).columns
-    assert sorted(r.doc_id for r in kept.collect()) == [i for i in rated if rated[i].kept] or {
-        r.doc_id for r in kept.collect()} == {i for i in rated if rated[i].kept}
+    assert {r.doc_id for r in kept.collect()} == {i for i in rated if rated[i].kept}
 
 
 def test_distance(spark):
     from pyspark.sql import functions as F
 
-    rows = [([0.5, 0.5], [0.5, 0.5], 0.0), ([1.0, 0.0], [0.0, 1.0], 1.0), ([1.0, 0.0], [0.5, 0.5], math.sqrt(0.75 * math.log2(4 / 3) * 0.5 * 2 / 1.5 * 0.75 + 0.0) if False else None)]
-    got = spark.createDataFrame(rows, "p array<double>, q array<double>, want double").select(
-        quality.js_distance(F.col("p"), F.col("q")).alias("d"), "want").collect()
+    rows = [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([1.0, 0.0], [0.5, 0.5])]
+    got = spark.createDataFrame(rows, "p array<double>, q array<double>").select(
+        quality.js_distance(F.col("p"), F.col("q")).alias("d")).collect()
     assert got[0].d == pytest.approx(0) and got[1].d == pytest.approx(1)
     # p against the middle (0.75, 0.25), and q against it.
     middle = (math.log2(1 / 0.75) + 0.5 * math.log2(0.5 / 0.75) + 0.5 * math.log2(0.5 / 0.25)) / 2
