@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -81,6 +82,16 @@ def codec(path: str) -> tuple[SegmentEncoder, list[bytes]]:
     return SegmentEncoder(blank_words, encode), tokens
 
 
+@cache
+def rank_file_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """Encodes a text to unsigned 32-bit ids, for work in which encoding is only a first step; one per Python worker."""
+    import tiktoken
+
+    library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens={},
+                                mergeable_ranks={t: i for i, t in enumerate(read_ranks(path))})
+    return lambda text: library.encode_to_numpy(text, disallowed_special=())
+
+
 def encode(documents: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every whole text, without special tokens.
 

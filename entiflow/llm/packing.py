@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entiflow.llm.encoding import encode_all, tokenizer_file_encoder
+from entiflow.llm.byte_bpe import rank_file_encoder
 from entiflow.session import materialize
 from entiflow.tables import read_table
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 END_ID = 2
 SEQUENCE_TOKENS = 1024
 #: Free places up to which a sequence counts as nearly full.
@@ -86,9 +86,9 @@ def cut_pieces(doc_id: int | None, ids: np.ndarray, capacity: int) -> np.ndarray
 def first_bins(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
     """Encode, cut and pack the documents of each task."""
     def run(batches):
-        encoder, rest = tokenizer_file_encoder(tokenizer_file, drops_space=False), []
+        encoder, rest = rank_file_encoder(tokenizer_file), []
         for batch in batches:
-            encoded = encode_all(encoder, batch.column("text").to_pylist())
+            encoded = (encoder(t or "") for t in batch.column("text").to_pylist())
             pieces = np.concatenate([np.empty(0, PIECE), *(
                 cut_pieces(d, np.append(x, np.uint32(end_id)), capacity)
                 for d, x in zip(batch.column("doc_id").to_pylist(), encoded))])

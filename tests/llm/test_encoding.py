@@ -71,7 +71,7 @@ def test_stored_tokens_are_read_back_in_order(docs, spark, tmp_path):
 
 def test_packing_keeps_every_piece(docs):
     rows = packing.pack_documents(docs, tokenizer_path(packing.TOKENIZER_FILE)).collect()
-    ids = [[*x, packing.END_ID] for x in library_ids(packing.TOKENIZER_FILE)]
+    ids = [[*x, packing.END_ID] for x in library_ids("byte_bpe_50k.json")]
     pieces, sequences = {}, {}
     for r in rows:
         pieces.setdefault(r.doc_id, []).append(r)
