@@ -212,8 +212,8 @@ def record_id() -> Column:
 
 
 def id_text(t: Column) -> Column:
-    """Record id as text: a JSON number as its integer text (42), text as written."""
+    """Record id as text: a whole JSON number as its integer text (42.0 is 42), all else as written."""
     txt = t.getField("text")
-    return (F.when(is_kind(t, NUMBER) & ~txt.rlike(r"^-?[0-9]+$"),
+    return (F.when(is_kind(t, NUMBER) & ~txt.rlike(r"^-?[0-9]+$") & (t.getField("num") % 1 == 0),
                    t.getField("num").try_cast("decimal(38,0)").cast("string"))
             .otherwise(txt))

@@ -8,19 +8,21 @@ the periodic run saves its two reports independently of each other.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import requests
-from ..session import scratch_path
+from ..session import discard, materialize, scratch_path
 from ..tables import read_table, register_views
 from . import reports
 
 # Tables an analytics session registers under their own names.
 ANALYTICS_TABLES = ["entities", "entity_relationships", "time_series_data"]
 
+LOG = logging.getLogger(__name__)
 LARGE_ROWS = 1000
 LARGE_JSON_CHARS = 5_000_000
 
@@ -44,14 +46,14 @@ def custom_query(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = read_table(spark, data_dir, "query_requests")
     allowed = (requests.custom_requests(reqs)
                .filter(requests.guard(F.col("query")).isNull())
-               .orderBy("request_id").collect())
+               .orderBy("request_id").toLocalIterator())
     out = []
     for r in allowed:
         try:
             df = requests.run_custom_query(spark, r["query"], r["params"])
             out.append((r["request_id"], "ok", df.count(), ", ".join(df.columns), None))
         except Exception as e:  # a failing query is reported, the others still run
-            out.append((r["request_id"], "error", None, None, f"{type(e).__name__}: {str(e)[:300]}"))
+            out.append((r["request_id"], "error", None, None, f"{type(e).__name__}: {e}"))
     return spark.createDataFrame(
         out, "request_id bigint, status string, row_count bigint, columns string, error string")
 
@@ -71,6 +73,7 @@ def save_result(result: DataFrame, operation: str, output_root: str | None = Non
     with ``force``), together with operation, generation time and row count.
     """
     spark = result.sparkSession
+    result = materialize(result, "result")  # computed once, then counted and saved
     generated_at = spark.range(1).select(F.current_timestamp()).first()[0]
     stats = result.select(F.count(F.lit(1)).alias("n"),
                           F.sum(F.length(F.to_json(F.struct(*result.columns)))).alias("chars")).first()
@@ -84,11 +87,24 @@ def save_result(result: DataFrame, operation: str, output_root: str | None = Non
          .withColumn("generated_at", F.lit(generated_at).cast("timestamp"))
          .withColumn("record_count", F.lit(n).cast("bigint"))
          .write.parquet(location))
+    discard(result)
     return spark.createDataFrame(
         [(operation, n, large, location, generated_at)],
         "operation string, record_count bigint, large boolean, location string, generated_at timestamp")
 
 
+def latest_result(spark: SparkSession, operation: str, output_root: str | None = None) -> DataFrame:
+    """The rows of an operation's latest saved result, with ``generated_at`` and ``record_count``."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{output_root or scratch_path(spark, 'results')}/{operation}")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    saved = [s.getPath() for s in files.listStatus(folder)] if files.exists(folder) else []
+    whole = [p.toString() for p in saved if files.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    if not whole:
+        raise FileNotFoundError(f"no saved result of {operation}")
+    return spark.read.parquet(max(whole))  # names begin with the time
+
+
 def result_sink(spark: SparkSession, data_dir: str, operation: str = "entities_snapshot") -> DataFrame:
     """Save the entity table as an operation result through the size rule."""
     return save_result(read_table(spark, data_dir, "entities"), operation)
@@ -112,5 +128,6 @@ def scheduled_analytics_run(spark: SparkSession, data_dir: str, as_of=None) -> D
             s = save_result(job(), op, root, force=True).first()
             rows.append((op, s["record_count"], s["location"]))
         except Exception:  # one report's failure must not drop the other
+            LOG.exception("report %s failed", op)
             rows.append((op, None, None))
     return spark.createDataFrame(rows, "operation string, record_count bigint, location string")
