@@ -126,7 +126,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
                     [pa.array(np.repeat(ids, [len(f[0]) for f in found])),
                      *(pa.array(np.concatenate([f[c] for f in found])) for c in (0, 1))], ["query_id", "vec_id", "score"])
 
-    met = blocks(vectors, VECTOR_BLOCK, "vector").join(blocks(queries, QUERY_BLOCK, "query"), "dims")
+    # Vectors mostly have one length, so their blocks are dealt to slots, and the queries visit every slot.
+    slots = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = blocks(vectors, VECTOR_BLOCK, "vector").withColumn("slot", F.pmod(F.xxhash64("vector_ids"), F.lit(slots)).cast("int"))
+    asked = blocks(queries, QUERY_BLOCK, "query").withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+    met = listed.join(asked, ["dims", "slot"])
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (met.mapInArrow(run, RESULT).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
