@@ -67,7 +67,7 @@ class SegmentEncoder:
         return out
 
 
-def encode_all(encoder: SegmentEncoder, texts) -> Iterator[np.ndarray]:
+def encode_all(encoder: Callable[[list[str]], list[bytes]], texts) -> Iterator[np.ndarray]:
     """The ids of each text; a missing text counts as empty. Works on about a megabyte at a time."""
     texts = [t if isinstance(t, str) else "" for t in texts]
     for part in slices(texts):
@@ -75,13 +75,60 @@ def encode_all(encoder: SegmentEncoder, texts) -> Iterator[np.ndarray]:
             yield np.frombuffer(ids, "<u4")
 
 
+#: Lower-case letters and digits among the characters up to U+017F, as Unicode has them.
+_LETTERS, _DIGITS = "a-zªµºß-öø-ſ", "0-9²³¹¼½¾"
+_LATIN = re.compile(r"[\x01-\u012f\u0131-\u017f]*")
+_LATIN_PIECES = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{_LETTERS}]+|[{_DIGITS}]|[^{WHITE}{_LETTERS}{_DIGITS}]+")
+WORD_END = "</w>"
+
+
+def printable_bytes() -> dict[str, int]:
+    """The byte that each character stands for in tokenizer files: printable ones are themselves, others follow U+0100."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
+
+
+class WordEncoder:
+    """Encodes texts with a tokenizer file whose vocabulary marks the ends of words.
+
+    Latin texts are lower-cased and cut here, and a zero byte stands for each end. The
+    vocabulary then works as plain ranks: a last byte joins its end before all other
+    merges. Any other text goes to the library of the file's own format.
+    """
+
+    def __init__(self, path: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._other = SegmentEncoder(
+            bare_words, lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+        byte = printable_bytes()
+        special = tokenizer.get_added_tokens_decoder()
+        tokens = []
+        for text, i in tokenizer.get_vocab().items():
+            if i not in special:
+                ends = text.endswith(WORD_END) and text != WORD_END
+                raw = bytes(byte[c] for c in text.removesuffix(WORD_END if ends else "")) + b"\0" * ends
+                tokens.append((not (ends and len(raw) == 2), i, raw))
+        tokens.sort()
+        self._ids = np.array([i for _, i, _ in tokens], "<u4")
+        self._ranks = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", special_tokens={},
+                                        mergeable_ranks={raw: rank for rank, (_, _, raw) in enumerate(tokens)})
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        latin = [_LATIN.fullmatch(t) is not None for t in texts]
+        others = iter(self._other([t for t, own in zip(texts, latin) if not own]))
+        return [self._latin(t) if own else next(others) for t, own in zip(texts, latin)]
+
+    def _latin(self, text: str) -> bytes:
+        pieces = _LATIN_PIECES.findall(text.lower())
+        return self._ids[self._ranks.encode_to_numpy("\0".join([*pieces, ""]), disallowed_special=())].tobytes()
+
+
 @cache
-def tokenizer_file_encoder(path: str, drops_space: bool) -> SegmentEncoder:
-    """Encoder for a tokenizer file of the tokenizers library, without special tokens; one per Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return SegmentEncoder(bare_words if drops_space else blank_words,
-                          lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+def word_encoder(path: str) -> WordEncoder:
+    """Encoder of a tokenizer file; one per Python worker."""
+    return WordEncoder(path)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from entiflow.llm.encoding import encode_all, tokenizer_file_encoder
+from entiflow.llm.encoding import encode_all, word_encoder
 from entiflow.session import scratch_folder
 from entiflow.tables import read_table
 
@@ -59,7 +59,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
     gives a file without chunks.
     """
     def run(batches):
-        encoder, part, chunk = tokenizer_file_encoder(tokenizer_file, drops_space=True), TaskContext.get().partitionId(), 0
+        encoder, part, chunk = word_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         docs, ids, size = [], [], 0
 
         def packed():
