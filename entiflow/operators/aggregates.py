@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import sqltext as S
 from ..functions.attributes import as_number, as_whole, attr, industry_fallback, parse_attributes
+from .ranking import percentiles
 
 
 def typed_revenue(entities: DataFrame, *keep: str) -> DataFrame:
@@ -77,10 +78,7 @@ def agg_stddev_corr(entities: DataFrame) -> DataFrame:
 
 
 def agg_percentiles(entities: DataFrame) -> DataFrame:
-    rows = typed_revenue(entities, "entity_type").filter(F.col("revenue").isNotNull())
-    return rows.groupBy("entity_type").agg(
-        F.percentile("revenue", F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75, 0.8)])).alias("p")
-    ).select(
+    return percentiles(typed_revenue(entities, "entity_type"), "entity_type", "revenue", [0.25, 0.5, 0.75, 0.8]).select(
         "entity_type",
         *[F.col("p")[i].alias(n) for i, n in enumerate(("p25", "p50", "p75", "p80"))],
     )

@@ -1,7 +1,7 @@
 """Rankings, lags, moving averages and shares as window plans.
 
-Ordered windows partition by their group key, so Spark sorts each group
-within one task (spilling to disk when large). Whole-group figures such as a
+Rankings of all entities split large groups over many tasks (see ``ranking``).
+Windows over one entity's readings, or over aggregated rows, are small. Whole-group figures such as a
 type's mean or total are computed by a grouped aggregate and joined back;
 adaptive execution broadcasts that side when it turns out small at run time.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import sqltext as S
 from ..functions.attributes import as_number, attr, industry_fallback, parse_attributes
+from . import ranking
 from .aggregates import typed_revenue
 
 
@@ -25,9 +26,8 @@ def _region_revenue(entities: DataFrame) -> DataFrame:
 
 
 def win_percent_rank(entities: DataFrame) -> DataFrame:
-    w = Window.partitionBy("region").orderBy(F.col("revenue").asc_nulls_first())
-    return _region_revenue(entities).select(
-        "entity_id", "region", "revenue", F.percent_rank().over(w).alias("percent_rank"))
+    return ranking.with_places(_region_revenue(entities), "region", "revenue", "entity_id").select(
+        "entity_id", "region", "revenue", ranking.percent_rank().alias("percent_rank"))
 
 
 def win_percentile_global(entities: DataFrame) -> DataFrame:
@@ -50,9 +50,8 @@ def win_rank_of_agg(entities: DataFrame) -> DataFrame:
 
 
 def win_row_number(entities: DataFrame) -> DataFrame:
-    w = Window.partitionBy("entity_type").orderBy(F.col("revenue").desc_nulls_last(), "entity_id")
-    return typed_revenue(entities, "entity_id", "entity_type").select(
-        "entity_id", "entity_type", "revenue", F.row_number().over(w).alias("position"))
+    rows = typed_revenue(entities, "entity_id", "entity_type").select("entity_id", "entity_type", "revenue")
+    return ranking.row_numbers(rows, "entity_type", [F.col("revenue").desc_nulls_last(), F.col("entity_id")], "position")
 
 
 def win_lag(series: DataFrame) -> DataFrame:
