@@ -115,7 +115,7 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     def run(batches):
         token = codec(rank_file)[1].__getitem__
         for batch in batches:
-            ids = (x.values.to_pylist() if x.is_valid else [] for x in batch.column("ids"))
+            ids = (x.values.to_numpy().tolist() if x.is_valid else [] for x in batch.column("ids"))
             decoded = pa.array([b"".join(map(token, x)) for x in ids], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], ["doc_id", "ids", "decoded"])
 
