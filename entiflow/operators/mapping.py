@@ -183,14 +183,10 @@ SIMPLE_COLUMNS = ["file_key", "etag", "record_index", "canonical_id", "source_sy
                   "revenue", "employees", "entity_type", "status"]
 
 
-def simple_rows(records: DataFrame) -> DataFrame:
-    """Simple canonical form of each object record, with arrival order and record text.
-
-    ``records`` carries the file version's ``source_tag`` and ``first_arrived_at``.
-    """
+def simple_fields() -> list[Column]:
+    """Mapped columns of a record in a file with a ``source_tag``."""
     tag = F.col("source_tag")
-    return objects(records).select(
-        *RECORD_KEY,
+    return [
         canonical_id(tag).alias("canonical_id"),
         F.concat(tag, F.lit("-system")).alias("source_system"),
         _text(_or(SIMPLE_FIELDS["name"])).alias("name"),
@@ -198,8 +194,29 @@ def simple_rows(records: DataFrame) -> DataFrame:
         _count(_or(SIMPLE_FIELDS["employees"])).alias("employees"),
         entity_type_2tier().alias("entity_type"),
         F.lit("active").alias("status"),
-        "first_arrived_at", "record",
-    )
+    ]
+
+
+def simple_rows(records: DataFrame) -> DataFrame:
+    """Simple canonical form of each object record, with arrival order and record text.
+
+    ``records`` carries the file version's ``source_tag`` and ``first_arrived_at``.
+    """
+    return objects(records).select(*RECORD_KEY, *simple_fields(), "first_arrived_at", "record")
+
+
+def _with_reason(mapped: DataFrame, reason: Column) -> DataFrame:
+    """Adds the ``reason`` for setting a record aside; only such records keep their text."""
+    named = mapped.withColumn("reason", reason)
+    return named.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+
+
+def checked_simple_rows(records: DataFrame) -> DataFrame:
+    """Simple canonical form of every record of a well-formed file, with the ``reason`` if it can't be used."""
+    rows = records.filter(F.col("status") == "ok").select(
+        *RECORD_KEY, *simple_fields(), "first_arrived_at", "record", "is_object")
+    return _with_reason(rows, F.when(~F.col("is_object"), "Record must be an object")
+                        .when(F.col("canonical_id").isNull(), "id is required")).drop("is_object")
 
 
 def map_simple(records: DataFrame) -> DataFrame:
@@ -250,11 +267,18 @@ def canonical_rows(records: DataFrame) -> DataFrame:
     ``records`` carries the envelope's ``status`` and ``system`` (canonical
     spelling, NULL when unknown) and the version's ``first_arrived_at``.
     """
-    return valid_known(records).select(
-        *RECORD_KEY, *canonical_fields(F.col("system")),
-        R.id_text(R.record_id()).alias("source_id"),
-        data_quality().alias("data_quality"),
-        "first_arrived_at", "record")
+    return valid_known(records).select(*_canonical_columns())
+
+
+def _canonical_columns() -> list[str | Column]:
+    return [*RECORD_KEY, *canonical_fields(F.col("system")), R.id_text(R.record_id()).alias("source_id"),
+            data_quality().alias("data_quality"), "first_arrived_at", "record"]
+
+
+def checked_canonical_rows(records: DataFrame) -> DataFrame:
+    """Every record of a well-formed file mapped for its system, with the ``reason`` if it can't be used."""
+    rows = with_error(records).filter(F.col("status") == "ok").select(*_canonical_columns(), "error", "system")
+    return _with_reason(rows, F.coalesce("error", F.when(F.col("system").isNull(), "unknown source system"))).drop("error", "system")
 
 
 def map_canonical(records: DataFrame) -> DataFrame:
