@@ -6,8 +6,10 @@ length probes the index. That leaves the regions where two documents share a blo
 those are extended: their windows of full length are compared between documents, and the
 union of the shared ones is every maximal repeat of at least ``WINDOW`` words.
 
-Hashes travel as packed arrays, dealt by their value, so that a task holds a bounded share
-of them whatever texts repeat. A text that repeats inside one document is sent once.
+Documents are dealt to groups of bounded size. A group sends each hash once, however many of
+its documents hold it, to a shard that compares the hashes of all groups; the shard answers
+groups, not documents. So a passage that a third of all documents share costs a shard one
+entry for each group. Windows are taken as equal if their 63-bit hashes are.
 """
 
 from __future__ import annotations
@@ -16,143 +18,136 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from entiflow.llm.words import hash_windows, hash_words, slices, utf8
-from entiflow.session import materialize
 from entiflow.tables import read_table
 
 WINDOW = 50
-#: Bytes of text whose hashes one shard compares at a time.
-SHARD_BYTES = 16 << 20
-MESSAGE = "shard int, docs binary, counts binary, hashes binary, blocks binary"
-_LARGEST = np.iinfo(np.int64).max
+#: Bytes of text in one group of documents.
+GROUP_BYTES = 16 << 20
+#: Marks of a probe: it is an indexed block, and several documents of its group hold it.
+BLOCK, SEVERAL = 1, 2
+#: Bits of a window's hash that a probe carries beside its marks; a chance match only costs an extension.
+PROBE_BITS = 30
 
 
-def shard_count(documents: DataFrame) -> int:
-    """Shards that a table of documents needs, by the length of all its texts."""
+def group_count(documents: DataFrame) -> int:
+    """Groups that a table of documents needs, by the length of all its texts."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
+    return max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // GROUP_BYTES))
 
 
-def messages(docs: list[int], hashes: list[np.ndarray], blocks: list[np.ndarray], shards: int) -> pa.RecordBatch:
-    """A row for each shard with the hashes that fall to it: those of all windows and those of blocks.
+def dealt(documents: DataFrame, groups: int) -> GroupedData:
+    """The documents in groups of about equal size."""
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    return documents.groupBy(F.pmod(F.xxhash64(key), F.lit(groups)))
 
-    ``hashes`` and ``blocks`` have one array for each document.
-    """
-    n = len(docs)
-    flat = np.concatenate([*hashes, *blocks, np.empty(0, np.uint64)])
-    owner = np.repeat(np.arange(2 * n), [len(x) for x in (*hashes, *blocks)])
-    shard = ((flat >> np.uint64(32)) % np.uint64(shards)).astype(np.uint32)
-    order = np.argsort(shard.astype(np.uint16) if shards < 1 << 16 else shard, kind="stable")
-    shard, owner, flat = shard[order], owner[order], flat[order]
-    ids, rows = np.array(docs, np.int64), []
-    edges = np.searchsorted(shard, np.arange(shards + 1))
-    for s in np.flatnonzero(np.diff(edges)):
-        own, values = owner[edges[s]:edges[s + 1]], flat[edges[s]:edges[s + 1]]
-        found, counts = np.unique(own, return_counts=True)
-        rolling = int(np.searchsorted(own, n))
-        # Blocks follow the windows; a negative count marks a document's blocks.
-        counts = np.where(found < n, counts, -counts).astype(np.int32)
-        rows.append((int(s), ids[found % n].tobytes(), counts.tobytes(), values[:rolling].tobytes(), values[rolling:].tobytes()))
-    types = (pa.int32(), *[pa.binary()] * 4)
-    columns = zip(*rows) if rows else [[]] * 5
-    return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)],
-                                      ["shard", "docs", "counts", "hashes", "blocks"])
-
-
-def shared_hashes(sent: DataFrame, earlier_only: bool) -> DataFrame:
-    """``doc_id`` and ``shared``: the hashes of each document that another document's blocks hold too.
-
-    With ``earlier_only`` a hash counts only for documents after the first that has it as a
-    block; otherwise that first document gets it as well.
-    """
-    def run(key, table):
-        docs, values, block = [], [], []
-        for row in table.to_pylist():
-            counts = np.frombuffer(row["counts"], np.int32)
-            docs.append(np.repeat(np.frombuffer(row["docs"], np.int64), np.abs(counts)))
-            values += [np.frombuffer(row[c], np.uint64) for c in ("hashes", "blocks")]
-            block.append(np.repeat(counts < 0, np.abs(counts)))
-        docs, values, block = np.concatenate(docs), np.concatenate(values), np.concatenate(block)
-        order = np.argsort(values)
-        docs, values, block = docs[order], values[order], block[order]
-        first = np.flatnonzero(np.diff(values, prepend=~values[:1]))
-        group = np.repeat(np.arange(len(first)), np.diff([*first, len(values)]))
-        indexed = np.minimum.reduceat(np.where(block, docs, _LARGEST), first)
-        shared = indexed[group] < docs
-        if not earlier_only:
-            shared |= block & (np.maximum.reduceat(docs, first)[group] > docs)
-        docs, values = docs[shared], values[shared]
-        order = np.argsort(docs, kind="stable")
-        docs, values = docs[order], values[order]
-        ids, edges = np.unique(docs, return_index=True)
-        ends = [*edges.tolist(), len(docs)]
-        return pa.table({"doc_id": pa.array(ids, pa.int64()),
-                         "shared": pa.array([values[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())})
-
-    found = sent.groupBy("shard").applyInArrow(run, "doc_id long, shared binary")
-    return found.groupBy("doc_id").agg(F.collect_list("shared").alias("shared"))
-
-
-def _document_words(batch: pa.RecordBatch):
-    """Position in the batch, id and word hashes of each document."""
-    texts, ids = utf8(batch.column("text").to_pylist()), batch.column("doc_id").to_pylist()
+
+def _document_words(table: pa.Table):
+    """Position in the table, id and word hashes of each document."""
+    texts, ids = utf8(table.column("text").to_pylist()), table.column("doc_id").cast(pa.int64()).to_pylist()
     for part in slices(texts):
         words, first = hash_words(texts[part])
         for i, a, b in zip(range(part.start, part.stop), first, first[1:]):
             yield i, ids[i], words[a:b]
 
 
-def _held(shared: pa.ListScalar) -> np.ndarray:
-    """The shared hashes that a document was sent."""
-    return np.frombuffer(b"".join(shared.as_py() or ()), np.uint64)
-
-
-def probe_windows(documents: DataFrame, block: int, shards: int) -> DataFrame:
-    """Messages with every rolling window of ``block`` words, and with the aligned blocks for the index."""
-    def run(batches):
-        for batch in batches:
-            docs, hashes, blocks = [], [], []
-            for _, doc, words in _document_words(batch):
-                if doc is not None and len(words) >= block:
-                    rolling = hash_windows(words, block)
-                    docs.append(doc)
-                    hashes.append(np.unique(rolling))
-                    blocks.append(np.unique(rolling[::block]))
-            if docs:
-                yield messages(docs, hashes, blocks, shards)
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, MESSAGE)
-
-
-def extended_windows(documents: DataFrame, touched: DataFrame, window: int, block: int, shards: int) -> DataFrame:
-    """Messages with the windows of full length that hold a shared block."""
-    def run(batches):
-        for batch in batches:
-            docs, hashes = [], []
-            for i, doc, words in _document_words(batch):
-                if len(words) >= window:
-                    hit = np.isin(hash_windows(words, block), _held(batch.column("shared")[i]))
-                    count = np.cumsum([0, *hit])
-                    start = np.arange(len(words) - window + 1)
-                    near = count[start + window - block + 1] > count[start]
-                    docs.append(doc)
-                    hashes.append(np.unique(hash_windows(words, window)[near]))
-            if docs:
-                # Every window is both looked up and indexed; the index alone is enough to send.
-                yield messages(docs, [np.empty(0, np.uint64)] * len(docs), hashes, shards)
+def _joined(column: pa.ChunkedArray, dtype) -> np.ndarray:
+    """The packed arrays of all rows, one after another."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of each run of equal values."""
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(values)), bool), values[1:] != values[:-1]]))
+    return first, np.diff(first, append=len(values))
 
-    return (documents.select(F.col("doc_id").cast("long"), "text").join(touched, "doc_id")
-            .mapInArrow(run, MESSAGE))
 
+def _to_shards(group: int, shard: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """A row for each shard with the group's number and the values that fall to the shard."""
+    order = np.argsort(shard, kind="stable")
+    first, length = _runs(shard[order])
+    packed = {name: [values[order[a:a + n]].tobytes() for a, n in zip(first, length)] for name, values in columns.items()}
+    return pa.table({"shard": pa.array(shard[order[first]].astype(np.int64)), "doc_group": pa.array([group] * len(first), pa.int64()),
+                     **{name: pa.array(rows, pa.binary()) for name, rows in packed.items()}})
 
-def mark_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id`` and ``shared``: hashes of its windows of ``window`` words that a smaller id's document holds too."""
-    shards, block = shard_count(documents), window // 2
-    touched = shared_hashes(probe_windows(documents, block, shards), earlier_only=False)
-    return shared_hashes(extended_windows(documents, touched, window, block, shards), earlier_only=True)
+
+def _to_groups(sent: pa.Table, width: int, hit: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """For each row that a group sent, the values with a hit, if any; ``width`` is the size of a sent hash."""
+    ends = np.cumsum([0, *(len(x) // width for x in sent.column("hashes").to_pylist())])
+    rows = [(g, slice(a, b)) for g, a, b in zip(sent.column("doc_group").to_pylist(), ends, ends[1:]) if hit[a:b].any()]
+    return pa.table({"doc_group": pa.array([g for g, _ in rows], pa.int64()),
+                     **{name: pa.array([values[at][hit[at]].tobytes() for _, at in rows], pa.binary()) for name, values in columns.items()}})
+
+
+def shared_blocks(documents: DataFrame, groups: int, block: int) -> DataFrame:
+    """For each group its windows of ``block`` words that are an indexed block and that two documents hold."""
+    def probe(key, table):
+        windows, blocks = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+        for _, doc, words in _document_words(table):
+            if doc is not None:
+                own = hash_windows(words, block) >> np.uint64(2)
+                windows.append(np.unique(own))
+                blocks.append(own[::block])
+        hashes, held = np.unique(np.concatenate(windows), return_counts=True)
+        marks = np.where(held > 1, SEVERAL, 0).astype(np.uint32)
+        marks[np.searchsorted(hashes, np.unique(np.concatenate(blocks)))] |= BLOCK
+        carried = (hashes & np.uint64((1 << PROBE_BITS) - 1)).astype(np.uint32)
+        return _to_shards(key[0].as_py(), (hashes >> np.uint64(PROBE_BITS)) % np.uint64(groups), hashes=carried << 2 | marks)
+
+    def compare(table):
+        values = _joined(table.column("hashes"), np.uint32)
+        order = np.argsort(values)
+        first, length = _runs(values[order] >> 2)
+        marks = np.bitwise_or.reduceat(values[order], first)
+        hit = np.empty(len(values), bool)
+        hit[order] = np.repeat((marks & BLOCK > 0) & ((marks & SEVERAL > 0) | (length > 1)), length)
+        return _to_groups(table, 4, hit, hashes=values >> 2)
+
+    sent = dealt(documents, groups).applyInArrow(probe, "shard long, doc_group long, hashes binary")
+    return sent.groupBy("shard").applyInArrow(compare, "doc_group long, hashes binary")
+
+
+def shared_windows(documents: DataFrame, groups: int, window: int) -> DataFrame:
+    """For each group its windows of ``window`` words that two documents hold, with the smallest id of those."""
+    block = window // 2
+
+    def extend(key, table, replies):
+        shared = np.unique(_joined(replies.column("hashes"), np.uint32))
+        hashes, docs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for _, doc, words in _document_words(table):
+            if doc is not None and len(words) >= window and len(shared):
+                own = (hash_windows(words, block) >> np.uint64(2) & np.uint64((1 << PROBE_BITS) - 1)).astype(np.uint32)
+                hit = shared[np.minimum(np.searchsorted(shared, own), len(shared) - 1)] == own
+                if hit.any():
+                    count = np.cumsum([0, *hit])
+                    start = np.arange(len(words) - window + 1)
+                    near = count[start + window - block + 1] > count[start]
+                    hashes.append(np.unique(hash_windows(words, window)[near] >> np.uint64(1)))
+                    docs.append(np.full(len(hashes[-1]), doc, np.int64))
+        hashes, docs = np.concatenate(hashes), np.concatenate(docs)
+        order = np.lexsort((docs, hashes))
+        first, length = _runs(hashes[order])
+        hashes, docs = hashes[order[first]], docs[order[first]]
+        return _to_shards(key[0].as_py(), (hashes >> np.uint64(31)) % np.uint64(groups),
+                          hashes=hashes << np.uint64(1) | (length > 1).astype(np.uint64), docs=docs)
+
+    def compare(table):
+        values, docs = _joined(table.column("hashes"), np.uint64), _joined(table.column("docs"), np.int64)
+        hashes = values >> np.uint64(1)
+        order = np.lexsort((docs, hashes))
+        first, length = _runs(hashes[order])
+        several = np.bitwise_or.reduceat(values[order], first) & np.uint64(1) > 0
+        hit, smallest = np.empty(len(values), bool), np.empty(len(values), np.int64)
+        hit[order] = np.repeat(several | (length > 1), length)
+        smallest[order] = np.repeat(docs[order[first]], length)
+        return _to_groups(table, 8, hit, hashes=hashes, docs=smallest)
+
+    sent = (dealt(documents, groups).cogroup(shared_blocks(documents, groups, block).groupBy("doc_group"))
+            .applyInArrow(extend, "shard long, doc_group long, hashes binary, docs binary"))
+    return sent.groupBy("shard").applyInArrow(compare, "doc_group long, hashes binary, docs binary")
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -162,33 +157,39 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     kept, and an unchanged text stays as it is. Null texts and documents with null ids are
     kept unchanged; rows that repeat an id count as one document.
     """
-    def run(batches):
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            n_words, n_removed = [], []
-            for i, _, words in _document_words(batch):
-                gone = repeated_words(words, _held(batch.column("shared")[i]), window)
-                if gone.any():
-                    texts[i] = without_words(texts[i], gone)
-                n_words.append(len(words))
-                n_removed.append(int(gone.sum()))
-            out = batch.drop_columns(["shared"])
-            out = out.set_column(out.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
-            yield pa.RecordBatch.from_arrays([*out.columns, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
-                                             [*out.schema.names, "n_words", "n_removed"])
-
-    own = documents.drop("n_words", "n_removed", "shared")
-    marked = own.join(materialize(mark_repeats(documents, window), "repeats"), "doc_id", "left").select(*own.columns, "shared")
+    def cut(key, table, replies):
+        hashes, docs = _joined(replies.column("hashes"), np.uint64), _joined(replies.column("docs"), np.int64)
+        order = np.argsort(hashes)
+        hashes, docs = hashes[order], docs[order]
+        texts = table.column("text").to_pylist()
+        n_words, n_removed = [], []
+        for i, doc, words in _document_words(table):
+            gone = np.zeros(len(words), bool)
+            if doc is not None and len(words) >= window and len(hashes):
+                own = hash_windows(words, window) >> np.uint64(1)
+                at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+                gone = covered_words((hashes[at] == own) & (docs[at] < doc), window)
+            if gone.any():
+                texts[i] = without_words(texts[i], gone)
+            n_words.append(len(words))
+            n_removed.append(int(gone.sum()))
+        out = table.set_column(table.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+        return (out.append_column("n_words", pa.array(n_words, pa.int64()))
+                .append_column("n_removed", pa.array(n_removed, pa.int64())))
+
+    own = documents.drop("n_words", "n_removed")
+    groups = group_count(own)
+    # All passes read the documents in the same groups, so Spark shuffles the texts once.
     schema = own.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
-    return marked.mapInArrow(run, schema)
+    return dealt(own, groups).cogroup(shared_windows(own, groups, window).groupBy("doc_group")).applyInArrow(cut, schema)
 
 
-def repeated_words(words: np.ndarray, shared: np.ndarray, window: int) -> np.ndarray:
-    """For each word whether a window with one of the shared hashes covers it."""
-    if not len(shared) or len(words) < window:
-        return np.zeros(len(words), bool)
-    hit = np.isin(hash_windows(words, window), shared).astype(np.int32)
-    return np.cumsum(np.concatenate([hit, np.zeros(window, np.int32)]) - np.concatenate([np.zeros(window, np.int32), hit]))[:len(words)] > 0
+def covered_words(hit: np.ndarray, window: int) -> np.ndarray:
+    """For each word whether a window with a hit covers it; ``hit`` has one value for each window."""
+    change = np.zeros(len(hit) + window, np.int32)
+    change[:len(hit)] += hit
+    change[window:] -= hit
+    return np.cumsum(change)[:-1] > 0
 
 
 def without_words(text: str, gone: np.ndarray) -> str:

@@ -50,7 +50,7 @@ def test_repeats_of_odd_tables(spark):
     clash = "doc_id long, text string, shared string, n_words string, hashes string"
     rows = [(None, long, "s", "n", "h"), (3, long, None, None, None), (3, long, None, None, None), (4, long, "a", "b", "c")]
     got = repeats.remove_repeats(spark.createDataFrame(rows, clash))
-    assert got.columns == ["doc_id", "text", "hashes", "n_words", "n_removed"]
+    assert got.columns == ["doc_id", "text", "shared", "hashes", "n_words", "n_removed"]
     assert sorted((r.doc_id or 0, r.n_removed) for r in got.collect()) == [(0, 0), (3, 0), (3, 0), (4, 80)]
     assert repeats.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
