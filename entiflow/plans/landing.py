@@ -68,6 +68,10 @@ def attribute_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapping.attribute_passthrough(landing.parsed_records(_records(spark, data_dir)))
 
 
+def record_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.record_field_profile(_files(spark, data_dir), _records(spark, data_dir))
+
+
 def map_simple(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapping.map_simple(tagged_records(spark, data_dir))
 

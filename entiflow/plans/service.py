@@ -35,6 +35,10 @@ def custom_query_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.custom_query_guard(read_table(spark, data_dir, "query_requests"))
 
 
+def custom_query_escapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.custom_query_escapes(read_table(spark, data_dir, "query_requests"))
+
+
 def custom_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every allowed ad-hoc request over the analytics tables; one outcome row each.
 

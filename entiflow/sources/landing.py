@@ -13,10 +13,13 @@ inferred schema and a malformed file never stops the job: it gets a status.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import records as R
+from ..session import materialize
 
 VERSION_KEY = ["file_key", "etag"]
 
@@ -129,6 +132,39 @@ def envelope_parse(landing_files: DataFrame, landing_records: DataFrame) -> Data
                     F.coalesce("record_count", F.lit(0)).cast("bigint").alias("record_count")))
 
 
+def record_field_profile(landing_files: DataFrame, landing_records: DataFrame) -> DataFrame:
+    """The fields that each source system sends: how often, with which JSON types, and since when.
+
+    A change of format shows as a field whose types mix, or that appears or ends at some
+    time. Objects are opened level by level, as deep as they go; arrays are not entered.
+    A level's fields are counted as they are opened, and only nested objects are written.
+    """
+    spark = landing_records.sparkSession
+    system = F.coalesce(envelope_fields(F.col("envelope"))[1], F.lit("unknown"))
+    versions = file_versions(landing_files).select(
+        *VERSION_KEY, F.col("first_arrived_at").alias("seen"),
+        F.when(system.isin("crm", "erp"), F.concat(system, F.lit("-system"))).otherwise(system).alias("source_system"))
+    records = (landing_records.select(*VERSION_KEY, R.parse(F.col("record")).alias("object"))
+               .filter(R.is_object(F.col("object"))).join(versions, VERSION_KEY))
+    totals = records.groupBy("source_system").agg(F.count(F.lit(1)).alias("total"))
+
+    kinds = (R.NULL, R.STRING, R.NUMBER, R.BOOLEAN, R.OBJECT, R.ARRAY)
+    objects = records.select("source_system", "seen", F.array().cast("array<string>").alias("parent"), "object")
+    levels = []
+    while not levels or not objects.isEmpty():
+        fields = objects.lateralJoin(spark.tvf.variant_explode(F.col("object").outer())).select(
+            "source_system", "seen", F.array_append("parent", F.col("key")).alias("field_path"), "value",
+            R.kind(F.col("value")).alias("kind"))
+        levels.append(fields.groupBy("source_system", "field_path").agg(
+            F.count(F.lit(1)).alias("record_count"), *[F.count_if(F.col("kind") == k).alias(f"{k}_count") for k in kinds],
+            F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")))
+        objects = materialize(fields.filter(F.col("kind") == R.OBJECT).select(
+            "source_system", "seen", F.col("field_path").alias("parent"), F.col("value").alias("object")), "objects")
+    return reduce(DataFrame.unionByName, levels).join(totals, "source_system").select(
+        "source_system", "field_path", "record_count", *[f"{k}_count" for k in kinds],
+        (F.col("record_count") / F.col("total")).alias("presence"), "first_seen", "last_seen")
+
+
 def source_from_path(landing_files: DataFrame) -> DataFrame:
     """Each distinct object key with its decoded form and source tag."""
     keys = landing_files.select("file_key").distinct()

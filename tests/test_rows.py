@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from entiflow.functions import records
 from entiflow.operators import timeseries
-from entiflow.sources import snapshots
+from entiflow.sources import landing, snapshots
 
 ENTITY = "entity_id string, entity_type string, source_system string, attributes string, created_at timestamp, status string"
 
@@ -52,3 +52,25 @@ def test_unfinished_commit_leaves_the_table_readable(spark, tmp_path, monkeypatc
     with pytest.raises(Exception, match="exist"):
         commit(spark, root, 1, "other")
     assert snapshots.read_latest(spark, root).count() == 2
+
+
+def test_field_profile_of_nested_records(spark):
+    # Made-up files: a replayed notice, two spellings of one system, nested and odd values.
+    at = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    files = spark.createDataFrame(
+        [("a", "1", at[1], 9, '{"sourceSystem": "crm", "records": []}'), ("a", "1", at[2], 9, '{"sourceSystem": "crm", "records": []}'),
+         ("b", "1", at[0], 9, '{"sourceSystem": "crm-system", "records": []}'), ("c", "1", at[0], 9, "no JSON")],
+        "file_key string, etag string, arrived_at timestamp, byte_size long, envelope string")
+    rows = [("a", '{"x": 1, "h": {"x": null, "deep": {"y": [{"z": 1}]}}}'), ("a", '{"x": "1", "h": {}}'), ("b", '{"x": true, "h": 2}'),
+            ("b", "[1]"), ("b", "broken"), ("c", '{" X": {}}'), ("lost", '{"x": 1}')]
+    records_ = spark.createDataFrame([(k, "1", i, r) for i, (k, r) in enumerate(rows)], "file_key string, etag string, record_index int, record string")
+    got = {(r.source_system, *r.field_path): tuple(r)[2:] for r in landing.record_field_profile(files, records_).collect()}
+    crm = "crm-system"
+    assert got == {
+        (crm, "x"): (3, 0, 1, 1, 1, 0, 0, 1.0, at[0], at[1]),
+        (crm, "h"): (3, 0, 0, 1, 0, 2, 0, 1.0, at[0], at[1]),
+        (crm, "h", "x"): (1, 1, 0, 0, 0, 0, 0, 1 / 3, at[1], at[1]),
+        (crm, "h", "deep"): (1, 0, 0, 0, 0, 1, 0, 1 / 3, at[1], at[1]),
+        (crm, "h", "deep", "y"): (1, 0, 0, 0, 0, 0, 1, 1 / 3, at[1], at[1]),
+        ("unknown", " X"): (1, 0, 0, 0, 0, 1, 0, 1.0, at[0], at[0]),
+    }
