@@ -30,9 +30,17 @@ _DIGITS = re.compile(r"[0-9]++")
 _IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_LOGIN = re.compile(r"[^\s/:@]{1,64}:[^\s/@]{1,128}(?=@[A-Za-z0-9])")
-_ACCOUNT = re.compile(r"(?:\s?(?:no|number|nr)\b)?[.:#= ]{1,4}(?=([A-Z]{0,4}[0-9][A-Z0-9-]{4,32})\b)", re.IGNORECASE)
-_SECRET = re.compile(r"""["']?\s{0,4}[:=]\s{0,4}["']?(?=([A-Za-z0-9_/+=.-]{12,512}))""")
+_LOGIN = re.compile(r"[^\s/:@]++:[^\s/@]++(?=@[A-Za-z0-9])")
+#: What stands between a word that introduces a value and the value, and the value itself.
+_LEADS = {"account": re.compile(r"(?:\s?(?:no|number|nr)\b)?[.:#= ]{1,4}", re.IGNORECASE),
+          "secret": re.compile(r"""["']?\s{0,4}[:=]\s{0,4}["']?""")}
+#: An account number may go on behind single blanks, in groups of digits and capitals that are no date, time or amount.
+_VALUES = {"account": re.compile(r"""
+    (?:[A-Z]{2}[0-9]{2}\ [A-Z]{4}(?=\ [0-9]) | [A-Z]{0,4}[0-9][A-Z0-9]*+(?:-++[A-Z0-9]++)*+)(?!\w)
+    (?-i:\ (?:[A-Z]{4}\ )?(?![0-9]{4}-[0-9]{2}-[0-9]{2})(?=[A-Z]*+[0-9])[A-Z0-9]++(?:-++[A-Z0-9]++)*+(?!\w|[.,:/][0-9]))*+
+    """, re.IGNORECASE | re.VERBOSE), "secret": re.compile("[A-Za-z0-9_/+=.-]{12,}+")}
+#: Fewest digits of a value.
+_LEAST_DIGITS = {"account": 6, "secret": 2}
 
 
 def luhn(digits: str) -> bool:
@@ -94,10 +102,10 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         elif anchor == "login":
             if m := _LOGIN.match(text, at + 1):
                 add("login", at + 1, m.end())
-        elif m := (_ACCOUNT if anchor == "account" else _SECRET).match(text, at + 1):
-            if m.start(1) >= after[anchor]:
-                enough = sum(map(str.isdigit, m[1])) >= (6 if anchor == "account" else 2)
-                add(anchor, m.start(1), m.end(1), enough)
+        elif (lead := _LEADS[anchor].match(text, at + 1)) and lead.end() >= after[anchor]:
+            # Values have no largest length, so one that holds further anchors must not be read again.
+            if m := _VALUES[anchor].match(text, lead.end()):
+                add(anchor, m.start(), m.end(), sum(map(str.isdigit, m[0])) >= _LEAST_DIGITS[anchor])
     return sorted(out, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -50,7 +50,22 @@ def test_cues_and_addresses_with_logins():
     assert len([s for s in find_spans(text) if s[0] == "secret"]) == 1
 
 
+def test_values_are_covered_to_their_end():
+    # Invented credentials and numbers.
+    key, password = "aB3/" * 225, "x7" * 200
+    text = f"token={key} at https://{'u' * 90}:{password}@host.example"
+    assert [(k, text[a:b]) for k, a, b in find_spans(text) if k != "email"] == [("secret", key), ("login", f"{'u' * 90}:{password}")]
+    assert mask(text, find_spans(text)) == "token=<secret> at https://<login>"
+    for number in ("DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "MT84 MALT 0110 0001 2345 MTLC AST0 01S",
+                   "gb29 nwbk 6016 1331 9268 19", "123 45 6789", "12345678"):
+        for rest in ("", ".", " was closed", " 2024-05-01", " 3rd time", " 12.50 paid"):
+            text = f"IBAN: {number}{rest}"
+            assert [text[a:b] for k, a, b in find_spans(text) if k == "account"] == [number], text
+
+
 def test_long_texts_take_linear_time():
+    for text in ("token=" * 70_000, "1ssn " * 80_000, "ssn 1-" * 70_000, "://a:" * 80_000, "ssn: " + "1A " * 130_000):
+        assert len(find_spans(text)) <= 1
     for text in ("a" * 400_000 + "@", "1" * 400_000, "1 " * 200_000, "+1" + " " * 400_000, "1.1." * 100_000, "a@" * 200_000):
         assert [s for s in find_spans(text) if s[0] == "email"] == []
 
