@@ -1,14 +1,17 @@
 """Licence notices in documents, by likeness to template texts.
 
 Texts are normalised to lower-case words of letters, so versions and punctuation don't
-matter. A line is compared with a template by the Dice coefficient of their word bigrams.
-Two sets can only be alike if their sizes are, so most lines meet no template at all.
+matter, nor do line breaks. Templates are short notices, the usual file headers and whole
+licence texts. A template is compared with windows of words anywhere in a text by the Dice
+coefficient of their word bigrams. One walk over the bigrams that both have finds the
+windows, and most documents have too few of a template's bigrams to be walked at all.
 Everything is computed by built-in functions inside a document's row.
 """
 
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +33,28 @@ TEMPLATES = {
     "MIT": ["Released under the MIT License", "Licensed under the MIT License"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License"],
 }
+#: Whole licence texts and file headers; the first word of a file's name is the licence.
+TEXTS = Path(__file__).with_name("license_texts")
 MIN_DICE = 0.8
 
 
-def template_bigrams(text: str) -> set[str]:
-    """The word bigrams of a normalised template."""
+def all_templates() -> dict[str, list[str]]:
+    """Short notices, file headers and licence texts by licence."""
+    out = {name: list(texts) for name, texts in TEMPLATES.items()}
+    for file in sorted(TEXTS.glob("*.txt")):
+        out.setdefault(file.stem.split(" ")[0], []).append(file.read_text())
+    return out
+
+
+def bigrams(text: str) -> list[str]:
+    """The word bigrams of a normalised template, in order."""
     words = re.findall(r"[^\W\d_]+", text.lower())
-    return {f"{a} {b}" for a, b in zip(words, words[1:])}
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+
+def template_bigrams(text: str) -> set[str]:
+    """The distinct word bigrams of a normalised template."""
+    return set(bigrams(text))
 
 
 def line_words(text: Column) -> Column:
@@ -45,39 +63,54 @@ def line_words(text: Column) -> Column:
     return F.transform(F.split(normal, "\n"), lambda line: F.array_remove(F.split(line, " "), ""))
 
 
+def _among(pairs: set[str]) -> str:
+    return ", ".join(f"'{p}'" for p in sorted(pairs))
+
+
+def _windows(name: str, pairs: list[str], least: float) -> str:
+    """SQL for the windows of ``hits`` that are alike enough to a template of these bigrams.
+
+    Dice is ``least`` or more where twice the shared bigrams less ``least`` for each bigram of
+    the window come to ``least`` for each of the template. A window is given up when this
+    sum falls to zero, and ends when it is alike enough and as long as the template.
+    """
+    need = f"{least * len(pairs) - 1e-9!r}D"
+    rest = f"a.sum - {least}D * (h.at - a.last - 1)"
+    done = f"a.best >= {need}"
+    found = (f"IF({done}, array_append(a.found, named_struct('license', '{name}', 'start', a.start, 'end', a.end, 'excess', a.best - {need}, "
+             f"'likeness', least(1D, (a.best + {least}D * (a.end - a.start + 1)) / (a.end - a.start + 1 + {len(pairs)})))), a.found)")
+    none = "CAST(array() AS array<struct<license:string,start:int,end:int,excess:double,likeness:double>>)"
+    first = f"named_struct('sum', 0D, 'start', 0, 'last', -1, 'best', 0D, 'end', 0, 'found', {none})"
+    gain = f"{2 - least!r}D"
+    begin = f"named_struct('sum', {gain}, 'start', h.at, 'last', h.at, 'best', {gain}, 'end', h.at, 'found', {found})"
+    go_on = (f"named_struct('sum', {rest} + {gain}, 'start', a.start, 'last', h.at, 'best', greatest(a.best, {rest} + {gain}), "
+             f"'end', IF({rest} + {gain} >= a.best, h.at, a.end), 'found', a.found)")
+    own = f"filter(hits, h -> h.pair IN ({_among(set(pairs))}))"
+    fewest = len(set(pairs)) * least / (2 - least) - 1e-9
+    walk = f"aggregate({own}, {first}, (a, h) -> IF({rest} <= 0 OR {done} AND h.at - a.start >= {len(pairs)}, {begin}, {go_on}), a -> {found})"
+    return f"CASE WHEN size(hits) >= {fewest!r}D AND size(array_distinct({own}.pair)) >= {fewest!r}D THEN {walk} ELSE {none} END"
+
+
 def find_licenses(documents: DataFrame, templates: dict[str, list[str]] | None = None, least: float = MIN_DICE) -> DataFrame:
-    """The documents with ``licenses``: for every licence notice its name, line (from 0) and likeness.
+    """The documents with ``licenses``: for every licence notice its name, the line (from 0) where it begins and its likeness.
 
-    A line takes the licence of the most alike template, the first by name among equals.
-    Null and empty texts have none. Repeated rows give repeated results, and a column
-    already called ``licenses`` is replaced.
+    Where notices overlap, the one that shares most with its template counts, the first by
+    name among equals. Null and empty texts have none. Repeated rows give repeated results,
+    and a column already called ``licenses`` is replaced.
     """
-    sets = [(name, sorted(template_bigrams(t))) for name, texts in (templates or TEMPLATES).items() for t in texts]
-    sizes = [len(s) for _, s in sets]
-    # Dice of sets with a and b members is at most 2 * min(a, b) / (a + b).
-    fewest, most = min(sizes) * least / (2 - least), max(sizes) * (2 - least) / least
-
-    def likeness(pairs: Column) -> Column:
-        def dice(own: list[str]) -> Column:
-            close = F.size(pairs).between(len(own) * least / (2 - least), len(own) * (2 - least) / least)
-            return F.when(close, 2 * F.size(F.array_intersect(pairs, F.array(*map(F.lit, own)))) / (F.size(pairs) + len(own)))
-
-        return F.sort_array(F.array(*(F.struct((-F.coalesce(dice(own), F.lit(0.0))).alias("unlike"), F.lit(name).alias("license"))
-                                      for name, own in sets)))[0]
-
-    lines = F.filter(F.transform("lines", lambda words, i: F.struct(i.alias("line"), words.alias("words"))),
-                     lambda x: F.size(x["words"]).between(fewest + 1, 2 * most + 1))
-    paired = F.transform("lines", lambda x: F.struct(x["line"].alias("line"), F.array_distinct(F.transform(
-        F.slice(x["words"], 1, F.size(x["words"]) - 1),
-        lambda w, i: F.concat_ws(" ", w, F.get(x["words"], i + 1)))).alias("pairs")))
-    best = F.transform("lines", lambda x: F.struct(x["line"].alias("line"), likeness(x["pairs"]).alias("best")))
-    named = F.transform(F.filter("lines", lambda x: x["best"]["unlike"] <= -least), lambda x: F.struct(
-        x["best"]["license"].alias("license"), x["line"].alias("line"), (-x["best"]["unlike"]).alias("likeness")))
+    known = [(name, bigrams(t)) for name, texts in sorted((templates or all_templates()).items()) for t in texts]
     out = documents.select(F.struct(*(F.col(c) for c in documents.columns if c != "licenses")).alias("row"),
-                           line_words(F.coalesce("text", F.lit(""))).alias("lines"))
-    for step in (lines, paired, best):
-        out = out.withColumn("lines", step)
-    return out.select("row.*", named.alias("licenses"))
+                           line_words(F.coalesce("text", F.lit(""))).alias("lines")).withColumn("words", F.flatten("lines"))
+    out = out.withColumn("hits", F.expr(
+        "filter(transform(words, (w, i) -> named_struct('at', i, 'pair', concat_ws(' ', w, get(words, i + 1)))), "
+        f"h -> h.pair IN ({_among(set().union(*(p for _, p in known)))}))")).drop("words")
+    out = out.withColumn("found", F.expr(f"flatten(array({', '.join(_windows(name, pairs, least) for name, pairs in known)}))"))
+    line = "aggregate(lines, named_struct('n', 0, 'line', 0), (a, l) -> named_struct('n', a.n + size(l), 'line', a.line + IF(a.n + size(l) <= x.start, 1, 0)), a -> a.line)"
+    best = ("filter(found, (x, i) -> NOT exists(transform(found, (y, k) -> k != i AND y.start <= x.end AND x.start <= y.end "
+            "AND (y.excess > x.excess OR y.excess = x.excess AND k < i)), b -> b))")
+    return out.select("row.*", F.expr(
+        f"transform(array_sort({best}, (a, b) -> a.start - b.start), x -> named_struct('license', x.license, 'line', {line}, 'likeness', x.likeness))")
+        .alias("licenses"))
 
 
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 import re
@@ -86,6 +87,19 @@ def plain_licenses(text: str | None) -> list[tuple]:
     return out
 
 
+def alike_anywhere(text: str | None) -> set[str]:
+    """The licences with a template that some window of words is alike enough to, by trying every window."""
+    own, out = licenses.bigrams(text or ""), set()
+    for name, texts in licenses.all_templates().items():
+        for t in texts:
+            other = licenses.bigrams(t)
+            members = set(other)
+            hit = [0, *itertools.accumulate(p in members for p in own)] if len(other) < 200 else [0]
+            if any(2 * (hit[j] - hit[i]) >= licenses.MIN_DICE * (j - i + len(other)) - 1e-9 for i, j in itertools.combinations(range(len(hit)), 2)):
+                out.add(name)
+    return out
+
+
 def test_licenses_match_plain_comparison(spark):
     rng = random.Random(2)
     texts = list(ODD_TEXTS)
@@ -95,7 +109,21 @@ def test_licenses_match_plain_comparison(spark):
         for _ in range(rng.choice([0, 0, 1, 2])):
             notice[rng.randrange(len(notice))] = words(rng, 1)
         texts.append("\n".join([words(rng, rng.randint(0, 30)), " ".join(notice), words(rng, 8)]))
-    got = {r.doc_id: [(x.license, x.line, round(x.likeness, 9)) for x in r.licenses]
-           for r in licenses.find_licenses(documents(spark, texts)).collect()}
-    assert [got[i] for i in range(len(texts))] == [plain_licenses(t) for t in texts]
+    got = {r.doc_id: [(x.license, x.line) for x in r.licenses] for r in licenses.find_licenses(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        assert {(name, line) for name, line, _ in plain_licenses(text)} <= set(got[i]), text
+        if len(text or "") < 2000:
+            alike = alike_anywhere(text)
+            assert {name for name, _ in got[i]} <= alike and bool(got[i]) == bool(alike), text
     assert sum(map(len, got.values())) > 60
+
+
+def test_licenses_anywhere_in_a_text(spark):
+    rng = random.Random(6)
+    files = sorted(licenses.TEXTS.glob("*.txt"))
+    texts = [f"{words(rng, 40)}\n{f.read_text()}\n{words(rng, 40)}" for f in files]
+    texts += [f"{words(rng, 30)}. Released under\n# the MIT License. {words(rng, 30)}", "Released under the MIT License. " * 2]
+    got = {r.doc_id: [(x.license, x.line) for x in r.licenses] for r in licenses.find_licenses(documents(spark, texts)).collect()}
+    for i, f in enumerate(files):
+        assert (f.stem.split(" ")[0], 1) in got[i], f.stem
+    assert got[len(files)] == [("MIT", 0)] and got[len(files) + 1] == [("MIT", 0)] * 2
