@@ -161,10 +161,17 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, bits: in
 
 
 def keep_one_each(documents: DataFrame, shingle: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
-    """The documents whose id names their group of near-duplicates, with all columns."""
-    groups = near_duplicates(documents, shingle, bits)
-    kept = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    """One document of each group of near-duplicates, with all columns: the one with the smallest id.
+
+    A document without an id is kept only if its whole group has none. Of rows that repeat
+    an id within a group one is kept.
+    """
+    # Ids may be missing or repeat, so rows are numbered, and written to keep their numbers.
+    rows = materialize(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), shingle, bits)
+    named = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", F.col("document.doc_id").alias("id")), "row")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("document.*")
 
 
 def grouped_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,3 +111,10 @@ def test_groups_of_odd_tables(spark):
     got = sorted(((r.doc_id or -1, r.component_id) for r in simhash.near_duplicates(table).collect()), key=repr)
     assert got == sorted([(-1, 2), (2, 2), (2, 2), (-1, None)], key=repr)
     assert simhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
+    rows = [(None, "alone without an id"), (1, "the first text"), (1, "the first text"), (1, "quite another story here"),
+            (None, "a pair of words"), (5, "a pair of words")]
+    kept = simhash.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted({*rows[:4], rows[5]}, key=repr)
