@@ -74,9 +74,10 @@ def language_references(documents: DataFrame) -> DataFrame:
     characters = characters.groupBy("lang").agg(F.array(*parts).alias("n")).select("lang", bound(
         F.col("n"), lambda n: shares(n, F.aggregate(n, F.lit(0).cast("long"), lambda a, x: a + x))).alias("character_shares"))
     words = documents.select("lang", words_of(F.col("text")).alias("words"))
-    words = words.select("lang", F.expr(f"{DOCUMENT_WEIGHT} div greatest(size(words), 1)").alias("weight"), F.explode("words").alias("word"))
+    words = words.select("lang", (F.lit(float(DOCUMENT_WEIGHT)) / F.greatest(F.size("words"), F.lit(1))).alias("weight"), F.explode("words").alias("word"))
     short = F.when(F.length("word") <= COMMON_WORD_CHARS, F.col("word"))
-    counts = words.groupBy("lang", short.alias("word")).agg(F.sum("weight").alias("count"))
+    # Rounded, so that the order of adding can't decide between words that are equally common.
+    counts = words.groupBy("lang", short.alias("word")).agg(F.round(F.sum("weight"), 3).alias("count"))
     ranked = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     top = counts.filter("word is not null").withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= COMMON_WORDS)
     top = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))

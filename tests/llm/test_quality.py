@@ -50,6 +50,12 @@ def test_counts_and_verdicts(spark, texts):
     assert {r.doc_id for r in kept.collect()} == {i for i in rated if rated[i].kept}
 
 
+def test_huge_documents_weigh_as_much_as_others(spark):
+    table = documents(spark, ["aa " * 1_100_000, "bb " * 10])
+    found = quality.language_references(table).first()
+    assert found.common == ["aa", "bb"] and found.word_shares == pytest.approx([0.5, 0.5, 0])
+
+
 def test_distance(spark):
     from pyspark.sql import functions as F
 
