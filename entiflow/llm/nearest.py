@@ -25,14 +25,14 @@ FIRST_DEPTH = 64
 RESULT = "query_id long, vec_id long, score long"
 
 
-def whole_vectors(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
-    """``vec_id`` and ``vector``: each component times ``scale``, rounded down.
+def whole_vectors(embeddings: DataFrame, scale: int = SCALE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``vec_id``, the columns to ``keep``, and ``vector``: each component times ``scale``, rounded down.
 
     Rows with a null id or vector, or with a null or non-finite component, are left out.
     """
     valid = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return embeddings.filter(F.col("vec_id").isNotNull() & valid).select(
-        F.col("vec_id").cast("long"), F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
+        F.col("vec_id").cast("long"), *keep, F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
 
 
 def blocks(vectors: DataFrame, size: int, prefix: str) -> DataFrame:
