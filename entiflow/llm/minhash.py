@@ -17,6 +17,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +31,10 @@ SHINGLE_WORDS = 5
 #: Percent of the union that two sets must share.
 LIKENESS = 85
 #: Smallest hashes kept of each set, and how many of them in a row make the key of a list. Sets at
-#: the limit have an equal run for certain if all their hashes are kept, and else but for one pair in 10**12.
-RETAINED, RUN = 64, 3
+#: the limit have an equal run for certain if all their hashes are kept, and else but for one pair in 10**9.
+RETAINED, RUN = 48, 3
 #: How far an estimate may lie below the true likeness: six standard deviations at the limit.
-MARGIN = 0.27
+MARGIN = 0.31
 #: Most sets and bytes of text in one part of a list.
 PART_SETS, PART_BYTES = 512, 4 << 20
 #: Numbers in one table of sets by values.
@@ -61,10 +62,11 @@ def sketches(documents: DataFrame, shingle: int) -> DataFrame:
                                             pa.array(np.concatenate([np.empty(0, np.int64), *runs])))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("row", "doc_id", "text")), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(digests, pa.binary()), keys], ["row", "doc_id", "text", "n_shingles", "digest", "keys"])
+                 pc.fill_null(pc.binary_length(batch.column("text")), 0), pa.array(digests, pa.binary()), keys],
+                ["row", "doc_id", "text", "n_shingles", "bytes", "digest", "keys"])
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(run, "row long, doc_id long, text string, n_shingles long, digest binary, keys array<long>")
+    return rows.mapInArrow(run, "row long, doc_id long, text string, n_shingles long, bytes int, digest binary, keys array<long>")
 
 
 def meetings(sets: DataFrame) -> DataFrame:
@@ -72,10 +74,13 @@ def meetings(sets: DataFrame) -> DataFrame:
 
     ``sets`` holds ``row``, ``keys`` and ``bytes``.
     """
-    members = sets.select("row", "bytes", F.explode("keys").alias("key"))
+    keyed = sets.select("row", F.explode("keys").alias("key"))
+    # Most runs belong to one set, and their keys go no further.
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    members = materialize(keyed.join(shared, "key").join(sets.select("row", "bytes"), "row"), "members")
     lists = members.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("row")).alias("members"), F.sum("bytes").alias("bytes"))
     parts = F.greatest(F.ceil(F.col("n") / PART_SETS), F.ceil(F.col("bytes") / PART_BYTES)).cast("int")
-    distinct = lists.filter("n > 1").groupBy("n", "members").agg(F.min("key").alias("key"), F.max(parts).alias("parts"))
+    distinct = lists.groupBy("n", "members").agg(F.min("key").alias("key"), F.max(parts).alias("parts"))
     own = F.pmod(F.xxhash64("row", "key"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     return (members.join(distinct, "key").select("row", "key", own.alias("own"), other.alias("other"))
@@ -152,9 +157,10 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, percent:
     rows = materialize(sketches(documents, shingle), "sketches")
     full = rows.filter("n_shingles > 0")
     distinct = materialize(full.groupBy("digest").agg(F.min("row").alias("row"), F.min("doc_id").alias("first_id")), "sets")
-    sets = full.join(distinct.select("row"), "row").select("row", "keys", F.octet_length("text").alias("bytes"))
+    sets = full.select("row", "keys", "bytes").join(distinct.select("row"), "row")
     met = materialize(meetings(sets).distinct(), "meetings")
-    texts = met.join(rows.select("row", "text"), "row")
+    # Only texts that meet others are sent on.
+    texts = rows.select("row", "text").join(materialize(met.select("row").distinct(), "rows"), "row", "left_semi").join(met, "row")
     # Small meetings share a bucket, so that a task hashes many texts at once.
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), met.count() // PART_SETS)
     links = materialize(confirmed_links(texts.withColumn("bucket", F.pmod("meeting", F.lit(buckets))), shingle, percent), "links")

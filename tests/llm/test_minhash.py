@@ -78,6 +78,5 @@ def test_estimates_are_exact_for_small_sets():
     sets = [np.unique(rng.integers(0, 60, 40).astype(np.uint64)) for _ in range(12)]
     want = [[len(np.intersect1d(a, b)) / len(np.union1d(a, b)) for b in sets] for a in sets]
     assert np.allclose(minhash.estimates(sets), want)
-    big = [np.unique(rng.integers(0, 1 << 62, 2000).astype(np.uint64)) for _ in range(2)]
-    near = np.union1d(rng.permutation(big[0])[:1800], big[1][:200])
-    assert abs(minhash.estimates([big[0], near])[0, 1] - 1800 / 2200) < minhash.MARGIN
+    values = rng.integers(0, 1 << 62, 2200).astype(np.uint64)
+    assert abs(minhash.estimates([np.sort(values[:2000]), np.sort(values[200:])])[0, 1] - 1800 / 2200) < minhash.MARGIN
