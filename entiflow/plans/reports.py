@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import aggregates, bag, graph, periods, segments, similarity, timeseries, windows
+from ..operators import aggregates, bag, graph, periods, reach, segments, similarity, timeseries, windows
 from ..session import scratch_path
 from ..tables import read_table
 
@@ -235,3 +235,15 @@ def data_integrity_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.duplicate_clusters(_entities(spark, data_dir))
+
+
+def group_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reach.group_revenue(_edges(spark, data_dir), _series(spark, data_dir))
+
+
+def relationship_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reach.relationship_loops(_entities(spark, data_dir), _edges(spark, data_dir))
+
+
+def metrics_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.metrics_in_force(_series(spark, data_dir))
