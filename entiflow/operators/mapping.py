@@ -261,13 +261,13 @@ CANONICAL_COLUMNS = ["file_key", "etag", "record_index", "canonical_id", "source
                      "entity_type", "name", "revenue", "employees", "industry"]
 
 
-def canonical_rows(records: DataFrame) -> DataFrame:
-    """Mapped valid records with metadata fields, arrival order and record text.
+def canonical_rows(records: DataFrame, *more: Column) -> DataFrame:
+    """Mapped valid records with metadata fields, arrival order and record text, and ``more`` columns of the records.
 
     ``records`` carries the envelope's ``status`` and ``system`` (canonical
     spelling, NULL when unknown) and the version's ``first_arrived_at``.
     """
-    return valid_known(records).select(*_canonical_columns())
+    return valid_known(records).select(*_canonical_columns(), *more)
 
 
 def _canonical_columns() -> list[str | Column]:
