@@ -29,10 +29,11 @@ ATTRIBUTES_SCHEMA = StructType([StructField(k, StringType()) for k in ATTRIBUTE_
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def parse_attributes(col: str | Column = "attributes") -> Column:
-    """Struct of the hot keys of a JSON attribute bag, every value as text."""
+def parse_attributes(col: str | Column = "attributes", *more: str) -> Column:
+    """Struct of the hot keys of a JSON attribute bag, and of ``more`` keys, every value as text."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.from_json(c, ATTRIBUTES_SCHEMA)
+    others = [StructField(k, StringType()) for k in dict.fromkeys(more) if k not in ATTRIBUTE_KEYS]
+    return F.from_json(c, StructType([*ATTRIBUTES_SCHEMA, *others]))
 
 
 def check_key(key: str) -> str:

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import requests
@@ -114,6 +115,65 @@ def result_sink(spark: SparkSession, data_dir: str, operation: str = "entities_s
     return save_result(read_table(spark, data_dir, "entities"), operation)
 
 
+#: How long a job and its saved result are kept.
+KEPT_DAYS = 30
+#: Operations that run at the same time, so that small ones don't wait for large ones.
+PARALLEL_JOBS = 4
+
+
+def _operation(spark: SparkSession, data_dir: str, request: Row, as_of) -> DataFrame:
+    """The result of a checked request for a named operation."""
+    def demo() -> DataFrame:
+        return spark.createDataFrame([(1, "first"), (2, "second"), (3, "third")], "id int, name string")
+
+    run = {
+        "simple_demo": demo,
+        "database_info": lambda: database_info(spark, data_dir),
+        "multi_dimensional_analytics": lambda: reports.multi_dimensional_analytics(spark, data_dir, as_of, request.interval_text),
+        "time_series_patterns": lambda: reports.segment_trend(spark, data_dir, as_of, request.interval_text),
+        "relationship_network": lambda: reports.relationship_network(spark, data_dir, request.root_entity_id),
+        "data_integrity_analysis": lambda: reports.data_integrity_analysis(spark, data_dir),
+        "customer_analysis": lambda: reports.customer_analysis(spark, data_dir, request.metric, request.group_by),
+        "revenue_analysis": lambda: reports.revenue_analysis(spark, data_dir, request.metric, request.group_by),
+        "count_analysis": lambda: reports.count_analysis(spark, data_dir, request.group_by),
+    }
+    return run[request.operation]()
+
+
+def analytics_jobs(spark: SparkSession, data_dir: str, as_of=None, output_root: str | None = None) -> DataFrame:
+    """Run every logged request for a named operation, save large results, and report each as completed or failed.
+
+    Requests for the same operation with the same parameters share one run and its saved
+    result. A failing operation fails its own requests only. Ad-hoc queries are left to
+    ``custom_query``.
+    """
+    root = output_root or scratch_path(spark, f"jobs-{uuid.uuid4().hex}")
+    logged = read_table(spark, data_dir, "query_requests")
+    asked = requests.request_dispatch(logged).filter(F.col("operation") != requests.CUSTOM_OPERATION)
+    # Counting has no use for a metric, so it doesn't tell requests apart.
+    asked = asked.withColumn("metric", F.when(F.col("operation") != "count_analysis", F.col("metric")))
+    parameters = ["interval_text", "metric", "group_by", "root_entity_id"]
+    asked = asked.withColumn("job", F.to_json(F.struct("operation", *parameters)))
+
+    def run(request: Row) -> tuple:
+        try:
+            saved = save_result(_operation(spark, data_dir, request, as_of), request.operation, root).first()
+            return request.job, "completed", None, saved["record_count"], saved["large"], saved["location"]
+        except Exception as e:  # the other jobs go on
+            LOG.error("operation %s failed: %s", request.job, e)
+            return request.job, "failed", "operation_error", None, None, None
+
+    # One row for each Spark job that is started below.
+    distinct = asked.filter("status = 'ok'").select("job", "operation", *parameters).distinct().collect()
+    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+        done = list(pool.map(run, distinct))
+    outcomes = spark.createDataFrame(done, "job string, outcome string, error string, record_count bigint, large boolean, location string")
+    return (asked.join(outcomes, "job", "left").join(logged.select("request_id", "submitted_at"), "request_id")
+            .select("request_id", "operation", F.coalesce("outcome", F.lit("failed")).alias("status"),
+                    F.when(F.col("status") != "ok", F.col("status")).otherwise(F.col("error")).alias("error"),
+                    "record_count", "large", "location", (F.col("submitted_at") + F.make_dt_interval(F.lit(KEPT_DAYS))).alias("expires_at")))
+
+
 def scheduled_analytics_run(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Run and save the multi-dimensional and data-integrity reports; one row per report.
 
