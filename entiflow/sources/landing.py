@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import records as R
@@ -64,7 +64,10 @@ def file_versions(landing_files: DataFrame) -> DataFrame:
 
 def envelope_fields(envelope: Column) -> list[Column]:
     """status, source_system, batch_id and stated_count of an envelope text."""
-    v = R.parse(envelope)
+    return _envelope_columns(R.parse(envelope))
+
+
+def _envelope_columns(v: Column) -> list[Column]:
     records = R.field(v, "records")
     status = (F.when(~R.is_object(v), F.lit(NOT_JSON))
               .when(records.isNull(), F.lit(NO_RECORDS))
@@ -104,6 +107,43 @@ def parsed_records(landing_records: DataFrame) -> DataFrame:
     return R.with_typed_fields(parsed.withColumn("is_object", R.is_object(F.col("v"))))
 
 
+#: Largest file that is parsed as one value; the parser refuses those beyond 128 MB.
+WHOLE_BYTES = 96 << 20
+
+
+def version_name(file_key: Column, etag: Column) -> Column:
+    """Name of the folder that holds the content of one file version."""
+    return F.sha2(F.concat_ws("\n", file_key, etag), 256)
+
+
+def landed_content(spark: SparkSession, folder: str) -> DataFrame:
+    """``version``, ``path``, the envelope's fields and ``records`` (a list of values) of all JSON files below ``folder``.
+
+    Each file version lies in a folder ``version=<version_name>``. Files of any size are read:
+    from a large one only the fields that are needed, each record as a value of its own. An
+    empty file has no row.
+    """
+    path = F.col("_metadata.file_path")
+    found = [F.regexp_extract(path, "version=([0-9a-f]+)/[^/]*$", 1).alias("version"), path.alias("path")]
+    reader = (lambda: spark.read.option("multiLine", True).option("recursiveFileLookup", True).option("columnNameOfCorruptRecord", "bad"))
+    whole = (reader().option("singleVariantColumn", "v").schema("v variant, bad string").json(folder)
+             .filter(F.col("_metadata.file_size") <= WHOLE_BYTES)
+             .select(*found, *_envelope_columns(F.col("v")), F.try_variant_get("v", "$.records", "array<variant>").alias("records")))
+    fields = ("sourceSystem", "metadata", "batchId")
+    large = (reader().schema(", ".join(["records array<variant>", *(f"{f} variant" for f in fields), "bad string"])).json(folder)
+             .filter(F.col("_metadata.file_size") > WHOLE_BYTES))
+    rest = R.parse(F.to_json(F.struct(*fields)))
+    status = F.when(F.col("records").isNotNull(), OK).when(F.col("bad").isNotNull(), NOT_JSON).otherwise(NO_RECORDS)
+    return whole.unionByName(large.select(*found, status.alias("status"), *_envelope_columns(rest)[1:], "records"))
+
+
+def records_of_files(files: DataFrame) -> DataFrame:
+    """One row for each element of ``records``, with its place and the file's other columns, typed like landed records."""
+    placed = files.select(*[c for c in files.columns if c != "records"], F.posexplode("records").alias("record_index", "v"))
+    parsed = R.fence(placed, record=F.to_json("v"), is_object=R.is_object(F.col("v")))
+    return R.with_typed_fields(parsed)
+
+
 def records_of_versions(landing_records: DataFrame, versions: DataFrame) -> DataFrame:
     """Parsed records joined with the facts of their file version.
 
