@@ -168,13 +168,16 @@ def field_fallback(records: DataFrame) -> DataFrame:
     return objects(records).select(*RECORD_KEY, *cols)
 
 
+def unmapped_fields() -> Column:
+    """The record's keys that no mapper reads, with their values."""
+    mapped = F.array(*[F.lit(k) for k in MAPPED_KEYS])
+    return F.map_filter(F.try_variant_get(F.col("v"), "$", "map<string,variant>"), lambda k, _: ~F.array_contains(mapped, k))
+
+
 def attribute_passthrough(records: DataFrame) -> DataFrame:
     """The keys no mapper reads, as a JSON object, and their sorted names."""
-    bag = F.try_variant_get(F.col("v"), "$", "map<string,variant>")
-    mapped = F.array(*[F.lit(k) for k in MAPPED_KEYS])
-    extra = F.map_filter(bag, lambda k, _: ~F.array_contains(mapped, k))
     return (objects(records)
-            .select(*RECORD_KEY, extra.alias("bag"))
+            .select(*RECORD_KEY, unmapped_fields().alias("bag"))
             .select(*RECORD_KEY, F.to_json("bag").alias("extra"),
                     F.array_sort(F.map_keys("bag")).alias("extra_keys")))
 
