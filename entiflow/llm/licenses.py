@@ -6,6 +6,10 @@ licence texts. A template is compared with windows of words anywhere in a text b
 coefficient of their word bigrams. One walk over the bigrams that both have finds the
 windows, and most documents have too few of a template's bigrams to be walked at all.
 Everything is computed by built-in functions inside a document's row.
+
+Some licences differ in a word: the Affero licence from the General Public License, and a
+notice without derivatives from one with them. So a window must also hold the same telling
+words as its template. A licence that isn't listed gets no name rather than a wrong one.
 """
 
 from __future__ import annotations
@@ -20,11 +24,19 @@ from entiflow.tables import read_table
 
 #: Usual short notices of common licences.
 TEMPLATES = {
+    "AGPL": ["This work is licensed under the GNU Affero General Public License, version 3",
+             "Released under the GNU Affero General Public License"],
     "Apache": ["Licensed under the Apache License, Version 2.0"],
     "BSD": ["Use of this source code is governed by a BSD-style license", "Released under the BSD License"],
     "CC BY": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "CC BY-NC": ["Licensed under CC BY-NC 4.0",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC BY-NC-ND": ["Licensed under CC BY-NC-ND 4.0",
+                    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+    "CC BY-NC-SA": ["Licensed under CC BY-NC-SA 4.0",
+                    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC BY-ND": ["Licensed under CC BY-ND 4.0",
+                 "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC BY-SA": ["Licensed under CC BY-SA 4.0",
                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3",
@@ -33,6 +45,13 @@ TEMPLATES = {
     "MIT": ["Released under the MIT License", "Licensed under the MIT License"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License"],
 }
+#: How source files name their licence in one line.
+IDENTIFIERS = {"AGPL": "AGPL-3.0", "Apache": "Apache-2.0", "BSD": "BSD-3-Clause", "CC BY": "CC-BY-4.0", "CC BY-NC": "CC-BY-NC-4.0",
+               "CC BY-NC-ND": "CC-BY-NC-ND-4.0", "CC BY-NC-SA": "CC-BY-NC-SA-4.0", "CC BY-ND": "CC-BY-ND-4.0", "CC BY-SA": "CC-BY-SA-4.0",
+               "GPL": "GPL-3.0", "LGPL": "LGPL-3.0", "MIT": "MIT", "MPL": "MPL-2.0"}
+#: Words that only go on a licence's name, and all words that tell licences apart.
+ENDINGS = ("nc", "nd", "sa", "noncommercial", "noderivatives", "noderivs", "sharealike")
+TELLING = (*ENDINGS, "affero", "agpl", "apache", "bsd", "gnu", "gpl", "lesser", "lgpl", "library", "mit", "mozilla", "mpl")
 #: Whole licence texts and file headers; the first word of a file's name is the licence.
 TEXTS = Path(__file__).with_name("license_texts")
 MIN_DICE = 0.8
@@ -40,12 +59,17 @@ MIN_DICE = 0.8
 
 def all_templates() -> dict[str, list[str]]:
     """Short notices, file headers and licence texts by licence."""
-    out = {name: list(texts) for name, texts in TEMPLATES.items()}
+    out = {name: [*texts, f"SPDX-License-Identifier: {IDENTIFIERS[name]}"] for name, texts in TEMPLATES.items()}
     for file in sorted(TEXTS.glob("*.txt")):
         out.setdefault(file.stem.split(" ")[0], []).append(file.read_text())
     return out
 
 
+def telling_words(text: str) -> list[str]:
+    """The words of a text that tell licences apart, sorted."""
+    return sorted(set(re.findall(r"[^\W\d_]+", text.lower())) & set(TELLING))
+
+
 def bigrams(text: str) -> list[str]:
     """The word bigrams of a normalised template, in order."""
     words = re.findall(r"[^\W\d_]+", text.lower())
@@ -63,17 +87,18 @@ def line_words(text: Column) -> Column:
     return F.transform(F.split(normal, "\n"), lambda line: F.array_remove(F.split(line, " "), ""))
 
 
-def _among(pairs: set[str]) -> str:
+def _among(pairs: set[str] | tuple[str, ...]) -> str:
     return ", ".join(f"'{p}'" for p in sorted(pairs))
 
 
-def _windows(name: str, pairs: list[str], least: float) -> str:
-    """SQL for the windows of ``hits`` that are alike enough to a template of these bigrams.
+def _windows(name: str, text: str, least: float) -> str:
+    """SQL for the windows of ``hits`` that are alike enough to a template and hold the same telling words.
 
     Dice is ``least`` or more where twice the shared bigrams less ``least`` for each bigram of
     the window come to ``least`` for each of the template. A window is given up when this
     sum falls to zero, and ends when it is alike enough and as long as the template.
     """
+    pairs, telling = bigrams(text), ", ".join(f"'{w}'" for w in telling_words(text))
     need = f"{least * len(pairs) - 1e-9!r}D"
     rest = f"a.sum - {least}D * (h.at - a.last - 1)"
     done = f"a.best >= {need}"
@@ -88,6 +113,9 @@ def _windows(name: str, pairs: list[str], least: float) -> str:
     own = f"filter(hits, h -> h.pair IN ({_among(set(pairs))}))"
     fewest = len(set(pairs)) * least / (2 - least) - 1e-9
     walk = f"aggregate({own}, {first}, (a, h) -> IF({rest} <= 0 OR {done} AND h.at - a.start >= {len(pairs)}, {begin}, {go_on}), a -> {found})"
+    held = f"array_sort(array_distinct(filter(slice(words, x.start + 1, x.end - x.start + 2), w -> w IN ({_among(TELLING)}))))"
+    same = f"{held} = CAST(array({telling}) AS array<string>) AND NOT coalesce(get(words, x.end + 2) IN ({_among(ENDINGS)}), false)"
+    walk = f"filter({walk}, x -> {same})"
     return f"CASE WHEN size(hits) >= {fewest!r}D AND size(array_distinct({own}.pair)) >= {fewest!r}D THEN {walk} ELSE {none} END"
 
 
@@ -98,13 +126,13 @@ def find_licenses(documents: DataFrame, templates: dict[str, list[str]] | None =
     name among equals. Null and empty texts have none. Repeated rows give repeated results,
     and a column already called ``licenses`` is replaced.
     """
-    known = [(name, bigrams(t)) for name, texts in sorted((templates or all_templates()).items()) for t in texts]
+    known = [(name, t) for name, texts in sorted((templates or all_templates()).items()) for t in texts]
     out = documents.select(F.struct(*(F.col(c) for c in documents.columns if c != "licenses")).alias("row"),
                            line_words(F.coalesce("text", F.lit(""))).alias("lines")).withColumn("words", F.flatten("lines"))
     out = out.withColumn("hits", F.expr(
         "filter(transform(words, (w, i) -> named_struct('at', i, 'pair', concat_ws(' ', w, get(words, i + 1)))), "
-        f"h -> h.pair IN ({_among(set().union(*(p for _, p in known)))}))")).drop("words")
-    out = out.withColumn("found", F.expr(f"flatten(array({', '.join(_windows(name, pairs, least) for name, pairs in known)}))"))
+        f"h -> h.pair IN ({_among(set().union(*(bigrams(t) for _, t in known)))}))"))
+    out = out.withColumn("found", F.expr(f"flatten(array({', '.join(_windows(name, t, least) for name, t in known)}))"))
     line = "aggregate(lines, named_struct('n', 0, 'line', 0), (a, l) -> named_struct('n', a.n + size(l), 'line', a.line + IF(a.n + size(l) <= x.start, 1, 0)), a -> a.line)"
     best = ("filter(found, (x, i) -> NOT exists(transform(found, (y, k) -> k != i AND y.start <= x.end AND x.start <= y.end "
             "AND (y.excess > x.excess OR y.excess = x.excess AND k < i)), b -> b))")

@@ -20,9 +20,10 @@ from entiflow.tables import read_table
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "login", "account", "secret")
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
-#: Words that introduce an account number, and those that introduce a secret value.
-ACCOUNT_CUES = ("account", "acct", "iban", "passport", "ssn")
-SECRET_CUES = ("password", "passwd", "token", "secret", "api_key", "apikey")
+#: Words that introduce an account number, a password, another secret value, and a key behind the word alone.
+CUES = {"account": ("account", "acct", "iban", "passport", "ssn"), "password": ("password", "passwd", "pwd", "passphrase"),
+        "secret": ("token", "secret", "api_key", "api-key", "api key", "apikey", "secret_key", "secret-key", "access_key", "private_key", "authorization"),
+        "bearer": ("bearer",)}
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -31,16 +32,27 @@ _IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/:@]++:[^\s/@]++(?=@[A-Za-z0-9])")
-#: What stands between a word that introduces a value and the value, and the value itself.
-_LEADS = {"account": re.compile(r"(?:\s?(?:no|number|nr)\b)?[.:#= ]{1,4}", re.IGNORECASE),
-          "secret": re.compile(r"""["']?\s{0,4}[:=]\s{0,4}["']?""")}
+#: What stands between a word that introduces a value and the value.
+_ASSIGNED = re.compile(r"""["']?\s{0,4}[:=]\s{0,4}(?:(?:bearer|basic)\s{1,4})?""", re.IGNORECASE)
+_LEADS = {"account": re.compile(r"(?:\s?(?:no|number|nr)\b)?(?:\sis\b)?[.:#= ]{1,4}", re.IGNORECASE),
+          "password": _ASSIGNED, "secret": _ASSIGNED, "bearer": re.compile(r"\s{1,4}")}
 #: An account number may go on behind single blanks, in groups of digits and capitals that are no date, time or amount.
-_VALUES = {"account": re.compile(r"""
+_ACCOUNT = re.compile(r"""
     (?:[A-Z]{2}[0-9]{2}\ [A-Z]{4}(?=\ [0-9]) | [A-Z]{0,4}[0-9][A-Z0-9]*+(?:-++[A-Z0-9]++)*+)(?!\w)
     (?-i:\ (?:[A-Z]{4}\ )?(?![0-9]{4}-[0-9]{2}-[0-9]{2})(?=[A-Z]*+[0-9])[A-Z0-9]++(?:-++[A-Z0-9]++)*+(?!\w|[.,:/][0-9]))*+
-    """, re.IGNORECASE | re.VERBOSE), "secret": re.compile("[A-Za-z0-9_/+=.-]{12,}+")}
-#: Fewest digits of a value.
-_LEAST_DIGITS = {"account": 6, "secret": 2}
+    """, re.IGNORECASE | re.VERBOSE)
+#: A secret goes on to its closing quote, or to the next blank or quote.
+_SECRET = re.compile(r"""(?P<quote>["'])(?P<quoted>[^"'\n]++)(?P=quote) | ["']?(?P<plain>[^\s"'<>]++)""", re.VERBOSE)
+#: What may follow a value without being part of it.
+_PUNCTUATION = ".,;:!?)]}"
+
+
+def _is_secret(cue: str, value: str, quoted: bool) -> bool:
+    """Whether a value looks like a secret and not like the next word of a sentence."""
+    digits = sum(map(str.isdigit, value))
+    if cue == "password":
+        return len(value) >= 4 and (quoted or digits > 0 or any(c in "!@#$%^&*_" for c in value))
+    return len(value) >= (8 if cue == "secret" else 16) and digits > 0 and (digits < len(value) or digits >= 16)
 
 
 def luhn(digits: str) -> bool:
@@ -57,7 +69,7 @@ def anchors():
     found = ahocorasick.Automaton()
     for text, parser in [("@", "email"), ("+", "phone"), ("://", "login"), *((d, "digit") for d in "0123456789")]:
         found.add_word(text, parser)
-    for kind, cues in (("account", ACCOUNT_CUES), ("secret", SECRET_CUES)):
+    for kind, cues in CUES.items():
         for cue in cues:
             for form in {cue, cue.upper(), cue.capitalize()}:
                 found.add_word(form, kind)
@@ -102,10 +114,17 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         elif anchor == "login":
             if m := _LOGIN.match(text, at + 1):
                 add("login", at + 1, m.end())
-        elif (lead := _LEADS[anchor].match(text, at + 1)) and lead.end() >= after[anchor]:
-            # Values have no largest length, so one that holds further anchors must not be read again.
-            if m := _VALUES[anchor].match(text, lead.end()):
-                add(anchor, m.start(), m.end(), sum(map(str.isdigit, m[0])) >= _LEAST_DIGITS[anchor])
+        # Values have no largest length, so one that holds further anchors must not be read again.
+        elif (lead := _LEADS[anchor].match(text, at + 1)) and lead.end() >= after["account" if anchor == "account" else "secret"]:
+            if anchor == "account":
+                if m := _ACCOUNT.match(text, lead.end()):
+                    add("account", m.start(), m.end(), sum(map(str.isdigit, m[0])) >= 6)
+            elif m := _SECRET.match(text, lead.end()):
+                group = m.lastgroup if m.lastgroup == "plain" else "quoted"
+                value = m[group] if group == "quoted" else m[group].rstrip(_PUNCTUATION)
+                if _is_secret(anchor, value, group == "quoted"):
+                    out.append(("secret", m.start(group), m.start(group) + len(value)))
+                after["secret"] = m.end()
     return sorted(out, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

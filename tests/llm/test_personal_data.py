@@ -63,9 +63,23 @@ def test_values_are_covered_to_their_end():
             assert [text[a:b] for k, a, b in find_spans(text) if k == "account"] == [number], text
 
 
+def test_secrets_in_all_their_forms():
+    # Invented credentials, each with the part that must go.
+    for text, secret in [
+            ("password: hunter2", "hunter2"), ("Password = 'correct horse battery'", "correct horse battery"), ("pwd=x7!", None),
+            ("secret_key: 9f8e7d6c5b", "9f8e7d6c5b"), ("client_secret: Zx81-abc", "Zx81-abc"), ("api-key: 12ab34cd56", "12ab34cd56"),
+            ('{"api key": "k-123456789", "id": 5}', "k-123456789"), ("Authorization: Bearer eyJhbGciOi.J9.x_1-", "eyJhbGciOi.J9.x_1-"),
+            ("send Bearer 0123456789abcdef~+/ on", "0123456789abcdef~+/"), ("token=abcdefghijkl12$restOfSecret99, then", "abcdefghijkl12$restOfSecret99"),
+            ("the password: please ask", None), ("a token: 12 coins", None), ("bearer of the news in 2024", None), ("secret: nobody knows", None)]:
+        assert [text[a:b] for k, a, b in find_spans(text) if k == "secret"] == ([secret] if secret else []), text
+    assert [s[0] for s in find_spans("my account number is 12345678")] == ["account"]
+
+
 def test_long_texts_take_linear_time():
-    for text in ("token=" * 70_000, "1ssn " * 80_000, "ssn 1-" * 70_000, "://a:" * 80_000, "ssn: " + "1A " * 130_000):
+    for text in ("token=" * 70_000, "1ssn " * 80_000, "ssn 1-" * 70_000, "://a:" * 80_000, "ssn: " + "1A " * 130_000,
+                 "bearer " * 60_000, "secret: " * 50_000):
         assert len(find_spans(text)) <= 1
+    assert len(find_spans("pwd='" * 80_000)) == 40_000
     for text in ("a" * 400_000 + "@", "1" * 400_000, "1 " * 200_000, "+1" + " " * 400_000, "1.1." * 100_000, "a@" * 200_000):
         assert [s for s in find_spans(text) if s[0] == "email"] == []
 

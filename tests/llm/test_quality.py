@@ -86,7 +86,7 @@ def plain_licenses(text: str | None) -> list[tuple]:
         for name in sorted(licenses.TEMPLATES):
             for t in licenses.TEMPLATES[name]:
                 other = licenses.template_bigrams(t)
-                likeness = 2 * len(own & other) / max(1, len(own) + len(other))
+                likeness = 2 * len(own & other) / max(1, len(own) + len(other)) * (licenses.telling_words(line) == licenses.telling_words(t))
                 best = max(best, (likeness, name), key=lambda b: b[0])
         if best[0] >= licenses.MIN_DICE:
             out.append((best[1], i, round(best[0], 9)))
@@ -96,12 +96,15 @@ def plain_licenses(text: str | None) -> list[tuple]:
 def alike_anywhere(text: str | None) -> set[str]:
     """The licences with a template that some window of words is alike enough to, by trying every window."""
     own, out = licenses.bigrams(text or ""), set()
+    telling = [set(p.split(" ")) & set(licenses.TELLING) for p in own]
     for name, texts in licenses.all_templates().items():
         for t in texts:
             other = licenses.bigrams(t)
             members = set(other)
             hit = [0, *itertools.accumulate(p in members for p in own)] if len(other) < 200 else [0]
-            if any(2 * (hit[j] - hit[i]) >= licenses.MIN_DICE * (j - i + len(other)) - 1e-9 for i, j in itertools.combinations(range(len(hit)), 2)):
+            if any(2 * (hit[j] - hit[i]) >= licenses.MIN_DICE * (j - i + len(other)) - 1e-9
+                   and sorted(set().union(*telling[i:j])) == licenses.telling_words(t)
+                   and not (j < len(own) and own[j].split(" ")[1] in licenses.ENDINGS) for i, j in itertools.combinations(range(len(hit)), 2)):
                 out.add(name)
     return out
 
@@ -133,3 +136,14 @@ def test_licenses_anywhere_in_a_text(spark):
     for i, f in enumerate(files):
         assert (f.stem.split(" ")[0], 1) in got[i], f.stem
     assert got[len(files)] == [("MIT", 0)] and got[len(files) + 1] == [("MIT", 0)] * 2
+
+
+def test_unlisted_licenses_get_no_other_name(spark):
+    header = (licenses.TEXTS / "GPL header 3.txt").read_text()
+    cases = {"Licensed under CC BY-ND 4.0": "CC BY-ND", "Licensed under CC BY-NC-ND 4.0.": "CC BY-NC-ND", "Licensed under CC BY 4.0": "CC BY",
+             "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "CC BY-NC-ND",
+             header: "GPL", header.replace("GNU General", "GNU Affero General"): "AGPL",
+             (licenses.TEXTS / "Apache header.txt").read_text().replace("Apache", "Educational Community"): None,
+             "// SPDX-License-Identifier: LGPL-3.0-or-later": "LGPL", "# SPDX-License-Identifier: Zlib": None, "/* SPDX-License-Identifier: CC-BY-ND-4.0 */": "CC BY-ND"}
+    got = {r.doc_id: [x.license for x in r.licenses] for r in licenses.find_licenses(documents(spark, [f"Some words first.\n{t}\nAnd some more." for t in cases])).collect()}
+    assert [got[i] for i in range(len(cases))] == [[name] if name else [] for name in cases.values()]
