@@ -143,7 +143,7 @@ def test_unlisted_licenses_get_no_other_name(spark):
     cases = {"Licensed under CC BY-ND 4.0": "CC BY-ND", "Licensed under CC BY-NC-ND 4.0.": "CC BY-NC-ND", "Licensed under CC BY 4.0": "CC BY",
              "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "CC BY-NC-ND",
              header: "GPL", header.replace("GNU General", "GNU Affero General"): "AGPL",
-             (licenses.TEXTS / "Apache header.txt").read_text().replace("Apache", "Educational Community"): None,
+             (licenses.TEXTS / "Apache header.txt").read_text().replace("Apache", "Educational Community").replace("apache", "osedu"): None,
              "// SPDX-License-Identifier: LGPL-3.0-or-later": "LGPL", "# SPDX-License-Identifier: Zlib": None, "/* SPDX-License-Identifier: CC-BY-ND-4.0 */": "CC BY-ND"}
     got = {r.doc_id: [x.license for x in r.licenses] for r in licenses.find_licenses(documents(spark, [f"Some words first.\n{t}\nAnd some more." for t in cases])).collect()}
     assert [got[i] for i in range(len(cases))] == [[name] if name else [] for name in cases.values()]
