@@ -2,9 +2,9 @@
 
 Every distinct set of shingles is sketched by the smallest of its hashes, all from one hash
 function. Inverted lists hold, for each retained value with the next ones behind it, the sets
-whose sketches share that run. Sets of one list meet in a task. There the overlaps of their
-retained values estimate the likeness over the sketch of each union, and pairs that may reach
-the limit are confirmed on the full sets.
+whose sketches share that run. Sketches of one list meet in a task, where the overlaps of their
+retained values estimate the likeness over the sketch of each union. Only sets that may reach
+the limit with another one meet again, now in full, to be confirmed.
 
 Copies are one set, and lists with the same members are compared once. A long list is cut into
 parts, and every two parts meet, so no task holds a whole list. A task returns no pairs, only
@@ -14,6 +14,7 @@ a link from each set to the first of those it is connected with.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,29 +53,31 @@ def shingle_sets(texts: list[bytes], shingle: int) -> list[np.ndarray]:
 
 
 def sketches(documents: DataFrame, shingle: int) -> DataFrame:
-    """For each row its ``text`` and ``doc_id``, the size and a digest of its set, and the keys of its lists."""
+    """For each row its ``text`` and ``doc_id``, the size and a digest of its set, and its ``sketch``."""
     def run(batches):
         for batch in batches:
             sets = shingle_sets(utf8(batch.column("text").to_pylist()), shingle)
-            runs = [hash_windows(s[:RETAINED], RUN).view(np.int64) for s in sets]
+            kept = [s[:RETAINED].view(np.int64) for s in sets]
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-            keys = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, runs)]), pa.int32()),
-                                            pa.array(np.concatenate([np.empty(0, np.int64), *runs])))
+            sketch = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, kept)]), pa.int32()),
+                                              pa.array(np.concatenate([np.empty(0, np.int64), *kept])))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("row", "doc_id", "text")), pa.array([len(s) for s in sets], pa.int64()),
-                 pc.fill_null(pc.binary_length(batch.column("text")), 0), pa.array(digests, pa.binary()), keys],
-                ["row", "doc_id", "text", "n_shingles", "bytes", "digest", "keys"])
+                 pc.fill_null(pc.binary_length(batch.column("text")), 0), pa.array(digests, pa.binary()), sketch],
+                ["row", "doc_id", "text", "n_shingles", "bytes", "digest", "sketch"])
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(run, "row long, doc_id long, text string, n_shingles long, bytes int, digest binary, keys array<long>")
+    return rows.mapInArrow(run, "row long, doc_id long, text string, n_shingles long, bytes int, digest binary, sketch array<long>")
 
 
 def meetings(sets: DataFrame) -> DataFrame:
     """``row`` and ``meeting``: which sets are to be compared with each other.
 
-    ``sets`` holds ``row``, ``keys`` and ``bytes``.
+    ``sets`` holds ``row``, ``sketch`` and ``bytes``. Equal runs of ``RUN`` retained values bring sets together.
     """
-    keyed = sets.select("row", F.explode("keys").alias("key"))
+    run = ", ".join(f"sketch[i + {k}]" for k in range(RUN))
+    keys = F.expr(f"transform(sequence(0, size(sketch) - {RUN}), i -> xxhash64({run}))")
+    keyed = sets.filter(F.size("sketch") >= RUN).select("row", F.explode(keys).alias("key"))
     # Most runs belong to one set, and their keys go no further.
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     members = materialize(keyed.join(shared, "key").join(sets.select("row", "bytes"), "row"), "members")
@@ -105,18 +108,22 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def estimates(sets: list[np.ndarray]) -> np.ndarray:
-    """Likeness of each two sets among the smallest values of their union, as far as both sketches reach."""
-    kept = [s[:RETAINED] for s in sets]
-    reach = np.array([s[RETAINED - 1] if len(s) > RETAINED else np.iinfo(np.uint64).max for s in sets], np.uint64)
+def estimates(kept: list[np.ndarray], size: np.ndarray) -> np.ndarray:
+    """Likeness of each two sets, from their sketches and sizes, among the smallest values of their union that both sketches reach."""
+    reach = np.array([s[-1] if n > RETAINED else np.iinfo(np.uint64).max for s, n in zip(kept, size)], np.uint64)
     within = np.stack([np.searchsorted(k, reach, "right") for k in kept])
     shared = overlaps(kept)
     return shared / np.maximum(within + within.T - shared, 1)
 
 
+def likely_pairs(kept: list[np.ndarray], size: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may share ``percent`` of their union, each pair once, by their sketches and sizes."""
+    return np.triu(estimates(kept, size) >= percent / 100 - MARGIN, 1)
+
+
 def alike(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all pairs of sets that share at least ``percent`` of their union."""
-    likely = np.triu(estimates(sets) >= percent / 100 - MARGIN, 1)
+    likely = likely_pairs([s[:RETAINED] for s in sets], np.array([len(s) for s in sets]), percent)
     rows = np.flatnonzero(likely.any(axis=0) | likely.any(axis=1))
     if not len(rows):
         return rows, rows
@@ -125,20 +132,38 @@ def alike(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]
     return rows[a], rows[b]
 
 
+def _meetings_of(table: pa.Table) -> Iterator[pa.Table]:
+    """The rows of each meeting in a bucket."""
+    table = table.take(np.argsort(table.column("meeting").to_numpy(), kind="stable"))
+    meeting = table.column("meeting").to_numpy()
+    begin = np.flatnonzero(np.concatenate([[True], meeting[1:] != meeting[:-1]]))
+    for a, b in zip(begin, np.append(begin[1:], len(meeting))):
+        yield table.slice(a, b - a)
+
+
+def likely_meetings(met: DataFrame, percent: int) -> DataFrame:
+    """The ``row`` and ``meeting`` of sets that may be alike enough to another one there, from their ``sketch`` and ``n_shingles``."""
+    def run(table):
+        kept = []
+        for own in _meetings_of(table):
+            sketch = [x.values.to_numpy().view(np.uint64) for x in own.column("sketch")]
+            pairs = likely_pairs(sketch, own.column("n_shingles").to_numpy(), percent)
+            kept.append(own.select(["row", "meeting"]).filter(pa.array(pairs.any(axis=0) | pairs.any(axis=1))))
+        return pa.concat_tables(kept)
+
+    return met.groupBy("bucket").applyInArrow(run, "row long, meeting long")
+
+
 def confirmed_links(met: DataFrame, shingle: int, percent: int) -> DataFrame:
     """(src, dst) links that connect all sets of a meeting that are alike, from their ``row`` and ``text``."""
     def run(table):
-        order = np.argsort(table.column("meeting").to_numpy(), kind="stable")
-        table = table.take(order)
-        meeting, rows = table.column("meeting").to_numpy(), table.column("row").to_numpy()
-        begin = np.flatnonzero(np.concatenate([[True], meeting[1:] != meeting[:-1]]))
         src, dst = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for a, b in zip(begin, np.append(begin[1:], len(rows))):
-            sets = shingle_sets(utf8(table.column("text")[a:b].to_pylist()), shingle)
-            group = smallest_linked(b - a, *alike(sets, percent))
-            linked = np.flatnonzero(group != np.arange(b - a))
-            src.append(rows[a:b][linked])
-            dst.append(rows[a:b][group[linked]])
+        for own in _meetings_of(table):
+            rows = own.column("row").to_numpy()
+            group = smallest_linked(len(rows), *alike(shingle_sets(utf8(own.column("text").to_pylist()), shingle), percent))
+            linked = np.flatnonzero(group != np.arange(len(rows)))
+            src.append(rows[linked])
+            dst.append(rows[group[linked]])
         return pa.table({"src": np.concatenate(src), "dst": np.concatenate(dst)})
 
     return met.groupBy("bucket").applyInArrow(run, "src long, dst long")
@@ -157,13 +182,16 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, percent:
     rows = materialize(sketches(documents, shingle), "sketches")
     full = rows.filter("n_shingles > 0")
     distinct = materialize(full.groupBy("digest").agg(F.min("row").alias("row"), F.min("doc_id").alias("first_id")), "sets")
-    sets = full.select("row", "keys", "bytes").join(distinct.select("row"), "row")
+    sets = full.select("row", "sketch", "n_shingles", "bytes").join(distinct.select("row"), "row")
     met = materialize(meetings(sets).distinct(), "meetings")
-    # Only texts that meet others are sent on.
-    texts = rows.select("row", "text").join(materialize(met.select("row").distinct(), "rows"), "row", "left_semi").join(met, "row")
-    # Small meetings share a bucket, so that a task hashes many texts at once.
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), met.count() // PART_SETS)
-    links = materialize(confirmed_links(texts.withColumn("bucket", F.pmod("meeting", F.lit(buckets))), shingle, percent), "links")
+
+    def in_buckets(meeting: DataFrame, *columns: str) -> DataFrame:
+        # Small meetings share a bucket, so that a task handles many sets at once.
+        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), meeting.count() // PART_SETS)
+        return rows.select("row", *columns).join(meeting, "row").withColumn("bucket", F.pmod("meeting", F.lit(buckets)))
+
+    likely = materialize(likely_meetings(in_buckets(met, "sketch", "n_shingles"), percent), "likely")
+    links = materialize(confirmed_links(in_buckets(likely, "text"), shingle, percent), "links")
     groups = connected_components(links)
     named = distinct.join(groups.withColumnRenamed("id", "row"), "row", "left").select(
         "digest", "first_id", F.coalesce("component", "row").alias("component"))
@@ -171,7 +199,7 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, percent:
     found = (rows.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
              .join(named.join(names, "component").select("digest", "component_id"), "digest", "left")
              .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
-    for done in (met, links):
+    for done in (met, likely, links):
         discard(done)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 

@@ -73,10 +73,14 @@ def test_empty_table_missing_ids_and_clashing_columns(spark):
     assert got == [(0, 0, 0, True), (0, 1, 0, True), (0, 2, 7, False), (7, 2, 7, True), (7, 2, 7, True)]
 
 
+def estimated(sets: list) -> np.ndarray:
+    return minhash.estimates([s[:minhash.RETAINED] for s in sets], np.array([len(s) for s in sets]))
+
+
 def test_estimates_are_exact_for_small_sets():
     rng = np.random.default_rng(3)
     sets = [np.unique(rng.integers(0, 60, 40).astype(np.uint64)) for _ in range(12)]
     want = [[len(np.intersect1d(a, b)) / len(np.union1d(a, b)) for b in sets] for a in sets]
-    assert np.allclose(minhash.estimates(sets), want)
+    assert np.allclose(estimated(sets), want)
     values = rng.integers(0, 1 << 62, 2200).astype(np.uint64)
-    assert abs(minhash.estimates([np.sort(values[:2000]), np.sort(values[200:])])[0, 1] - 1800 / 2200) < minhash.MARGIN
+    assert abs(estimated([np.sort(values[:2000]), np.sort(values[200:])])[0, 1] - 1800 / 2200) < minhash.MARGIN
