@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from entiflow.llm import packing, personal_data, quality, repeats, simhash
 from entiflow.session import materialize
@@ -26,7 +27,10 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts long passages that an earlier document holds too."""
-    return repeats.remove_repeats(docs).select(docs.columns)
+    # The other columns travel as one, so that none can clash with the counts of words.
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("document")
+    cut = repeats.remove_repeats(docs.select("doc_id", "text", others))
+    return cut.select("document.*", "text").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +53,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the documents; each result is written and read again by the next."""
+    """Applies all stages to the documents; each result is written and read again by the next.
+
+    Documents without text are dropped as too short. Ids may be missing or repeat, and columns
+    besides ``doc_id``, ``text`` and ``lang`` may have any name. An empty table gives no sequences.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), "stage")

@@ -60,6 +60,8 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, values: np.ndarray):
         by_id = np.argsort(ids, kind="stable")
         self.ids, self.values = ids[by_id], values[by_id]
+        #: How far each query walked down the lists.
+        self.depths: list[int] = []
         self.largest = np.abs(values).max(initial=0)
         self.order = np.argsort(self.values, axis=0, kind="stable")
         self.sorted = np.take_along_axis(self.values, self.order, axis=0)
@@ -68,33 +70,34 @@ class SortedLists:
         """Ids and scores of the k best vectors but the query's own; ties go to the smaller id."""
         n, used = len(self.ids), np.flatnonzero(query)
         down = query[used] > 0
-        depth, seen = min(FIRST_DEPTH, n), np.zeros(n, bool)
+        depth, seen, scored = min(FIRST_DEPTH, n), np.zeros(n, bool), self.ids == query_id
         # Sums of whole numbers are exact in floating point while they stay below 2**53.
         exact = float(np.abs(query).sum()) * float(self.largest) < 2.0**53
         values, query = (self.float_values, query.astype(np.float64)) if exact else (self.values, query)
+        found, scores = np.empty(0, int), np.empty(0, np.int64)
         while True:
-            if depth < n // 4 and len(used):
+            if depth < n and len(used):
                 seen[self.order[:depth, used[~down]]] = True
                 seen[self.order[n - depth:, used[down]]] = True
-                met = np.flatnonzero(seen)
                 edge = np.where(down, self.sorted[n - depth, used], self.sorted[depth - 1, used])
                 bound = (edge * query[used]).sum()
-            else:  # the lists have met most vectors: take them all
-                met, bound = slice(None), None
-            scores, ids = (values[met] @ query).astype(np.int64), self.ids[met]
-            own = ids == query_id
-            if own.any():
-                scores, ids = scores[~own], ids[~own]
-            if len(scores) > k:
-                least = np.partition(scores, len(scores) - k)[len(scores) - k]
-                best = np.flatnonzero(scores >= least)
-            else:
-                least, best = None, np.arange(len(scores))
+            else:  # the lists end here
+                seen[:] = True
+                bound = None
+            new = np.flatnonzero(seen & ~scored)
+            scored[new] = True
+            found, scores = np.append(found, new), np.append(scores, (values[new] @ query).astype(np.int64))
+            least = np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) >= k else None
             # A vector not met yet could still tie at the bound, and ties go to smaller ids.
             if bound is None or least is not None and bound < least:
-                best = best[np.lexsort((ids[best], -scores[best]))[:k]]
-                return ids[best], scores[best]
-            depth *= 4
+                self.depths.append(min(depth, n))
+                best = np.arange(len(scores)) if least is None else np.flatnonzero(scores >= least)
+                best = best[np.lexsort((self.ids[found[best]], -scores[best]))[:k]]
+                return self.ids[found[best]], scores[best]
+            if least is not None:  # the best k so far can only be beaten by later ones
+                kept = scores >= least
+                found, scores = found[kept], scores[kept]
+            depth *= 2
 
     @property
     def float_values(self) -> np.ndarray:

@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 
-from entiflow.llm.nearest import nearest, whole_vectors
+from entiflow.llm.nearest import SortedLists, nearest, whole_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -36,3 +36,17 @@ def test_few_and_no_vectors(spark):
     assert sorted((r["rank"], r.vec_id, r.score) for r in got) == [(1, 1, 5 * 256 * 256), (2, 2, 0)]
     none = whole_vectors(spark.createDataFrame([], SCHEMA))
     assert nearest(none, none).count() == 0
+
+
+def test_the_bound_ends_the_search_before_the_lists_do():
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(40, 16))
+    values = np.floor(256 * (centres[rng.integers(0, 40, 4000)] + 0.2 * rng.normal(size=(4000, 16)))).astype(np.int64)
+    lists = SortedLists(np.arange(4000), values)
+    for i in range(0, 4000, 100):
+        scores = values @ values[i]
+        scores[i] = -2**62
+        want = np.lexsort((np.arange(4000), -scores))[:5]
+        ids, found = lists.top(i, values[i], 5)
+        assert ids.tolist() == want.tolist() and found.tolist() == scores[want].tolist()
+    assert max(lists.depths) < 4000

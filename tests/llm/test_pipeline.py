@@ -29,3 +29,18 @@ def test_stages_take_effect(spark, tmp_path):
     assert masked[last].endswith("<email>")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == set(masked)
+
+
+def test_odd_documents_and_clashing_columns(spark, tmp_path):
+    rng = random.Random(1)
+    schema = "doc_id long, text string, lang string, n_words string, row string, size struct<n_words:int>"
+    rows = [(None, words(rng, 90), None, "mine", "r", (1,)), (4, words(rng, 90), "en", "mine", "r", None), (4, words(rng, 90), "en", "mine", None, (2,)),
+            (5, None, None, None, None, None), (6, "", "en", None, None, None)]
+    docs = spark.createDataFrame(rows, schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
+        docs = spark.createDataFrame(docs.collect(), docs.schema)
+    assert sorted(map(tuple, docs.collect()), key=repr) == sorted(rows[:3], key=repr)
+    spark.createDataFrame([], schema).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
