@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from entiflow.session import materialize
+from entiflow.session import discard, materialize
 from entiflow.tables import read_table
 
 MIN_WORDS = 10
@@ -25,8 +25,10 @@ MAX_REPEAT_PERCENT = 20
 WINDOW = 5
 SYMBOLS = "[#*$%&|<>]"
 BLANKS = "\t\n\x0b\x0c\r"
-#: The most frequent words of at most so many characters are a language's common words; all others share one place.
-COMMON_WORDS, COMMON_WORD_CHARS = 24, 5
+#: The most frequent words are a language's common words; all others share one place.
+COMMON_WORDS = 24
+#: A language with fewer documents than this is no reference for them; they are judged by all documents.
+MIN_DOCUMENTS = 20
 #: Largest distances of an acceptable document, and the lengths from which they are judged.
 MAX_CHARACTER_DISTANCE, MIN_CHARACTERS = 0.32, 200
 MAX_WORD_DISTANCE, MIN_JUDGED_WORDS = 0.45, 50
@@ -67,27 +69,43 @@ def language_references(documents: DataFrame) -> DataFrame:
 
     Every document weighs the same, so that a few huge ones can't pass for their language.
     ``common`` holds the words, ``word_shares`` their shares and that of all other words.
-    Documents without a language count as one language.
+    Documents without a language count as one language. A language with too few documents,
+    which would be compared with little but themselves, gets the figures of all documents.
     """
-    characters = with_characters(documents.select("lang", "text")).filter("word_chars > 0")
-    parts = [F.expr(f"sum({DOCUMENT_WEIGHT} * n_characters[{i}] div word_chars)") for i in range(len(CLASSES) + 2)]
-    characters = characters.groupBy("lang").agg(F.array(*parts).alias("n")).select("lang", bound(
-        F.col("n"), lambda n: shares(n, F.aggregate(n, F.lit(0).cast("long"), lambda a, x: a + x))).alias("character_shares"))
+    key, nothing = ["whole", "lang"], F.lit(None).cast("string")
+    places = [f"c{i}" for i in range(len(CLASSES) + 2)]
+    characters = with_characters(documents.select("lang", "text")).filter("word_chars > 0").groupBy("lang").agg(
+        F.count("*").alias("documents"), *[F.expr(f"sum({DOCUMENT_WEIGHT} * n_characters[{i}] div word_chars)").alias(c) for i, c in enumerate(places)])
     words = documents.select("lang", words_of(F.col("text")).alias("words"))
     words = words.select("lang", (F.lit(float(DOCUMENT_WEIGHT)) / F.greatest(F.size("words"), F.lit(1))).alias("weight"), F.explode("words").alias("word"))
-    short = F.when(F.length("word") <= COMMON_WORD_CHARS, F.col("word"))
+    # Written once, as shares, ranks and the sums over all languages read it.
+    counted = materialize(words.groupBy("lang", "word").agg(F.sum("weight").alias("count")), "words")
+
+    def with_whole(parts: DataFrame, group: list[str], values: list[str]) -> DataFrame:
+        """The rows of every language and, marked as ``whole``, their sums over all languages."""
+        sums = parts.groupBy(*group).agg(*[F.sum(v).alias(v) for v in values])
+        return parts.withColumn("whole", F.lit(False)).unionByName(sums.withColumns({"whole": F.lit(True), "lang": nothing}))
+
+    characters = with_whole(characters, [], ["documents", *places]).select(*key, "documents", bound(
+        F.array(*places), lambda n: shares(n, F.aggregate(n, F.lit(0).cast("long"), lambda a, x: a + x))).alias("character_shares"))
     # Rounded, so that the order of adding can't decide between words that are equally common.
-    counts = words.groupBy("lang", short.alias("word")).agg(F.round(F.sum("weight"), 3).alias("count"))
-    ranked = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    top = counts.filter("word is not null").withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= COMMON_WORDS)
-    top = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    known = F.coalesce(shares(F.col("top.count"), F.col("total")), F.array().cast("array<double>"))
-    words = totals.join(top.withColumnRenamed("lang", "top_lang"), F.expr("lang <=> top_lang"), "left").select(
-        F.col("lang").alias("word_lang"), F.coalesce("top.word", F.array().cast("array<string>")).alias("common"),
-        F.concat(known, F.array(1 - F.aggregate(known, F.lit(0.0), lambda a, x: a + x))).alias("word_shares"))
-    return characters.join(words, F.expr("lang <=> word_lang")).select(
-        F.col("lang").alias("reference_lang"), "character_shares", "common", "word_shares")
+    counts = with_whole(counted, ["word"], ["count"]).withColumn("count", F.round("count", 3))
+    ranked = Window.partitionBy(*key).orderBy(F.desc("count"), "word")
+    top = counts.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= COMMON_WORDS)
+    top = top.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
+    totals = counts.groupBy(*key).agg(F.sum("count").alias("total"))
+    known = shares(F.col("top.count"), F.col("total"))
+    same = "a.whole = b.whole AND a.lang <=> b.lang"
+    words = totals.alias("a").join(top.alias("b"), F.expr(same)).select(
+        "a.whole", "a.lang", F.struct(F.col("top.word").alias("common"), F.concat(known, F.array(
+            1 - F.aggregate(known, F.lit(0.0), lambda a, x: a + x))).alias("word_shares")).alias("words"))
+    found = materialize(characters.alias("a").join(words.alias("b"), F.expr(same)).select(
+        "a.whole", "a.lang", "documents", F.struct("character_shares", "words.*").alias("reference")), "references")
+    discard(counted)
+    every = found.filter("whole").select(F.col("reference").alias("every"))
+    return found.filter("NOT whole").crossJoin(F.broadcast(every)).select(
+        F.col("lang").alias("reference_lang"), F.when(F.col("documents") < MIN_DOCUMENTS, F.col("every")).otherwise(F.col("reference")).alias("r")).select(
+        "reference_lang", "r.*")
 
 
 def js_distance(p: Column, q: Column) -> Column:

@@ -56,6 +56,20 @@ def test_huge_documents_weigh_as_much_as_others(spark):
     assert found.common == ["aa", "bb"] and found.word_shares == pytest.approx([0.5, 0.5, 0])
 
 
+def test_small_languages_are_judged_by_all_documents(spark):
+    rng = random.Random(12)
+    junk = " | ".join(words(rng, 1).upper() for _ in range(150))
+    # "incomprehensibly" is long and common.
+    texts = [prose(rng) + " incomprehensibly" * (i % 3) for i in range(60)]
+    rows = [*((i, t, "en") for i, t in enumerate(texts)), (60, junk, "xx"), (61, prose(rng), "yy"), (62, junk + " ONE", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    rated = {r.document.doc_id: r for r in quality.rate_documents(table).collect()}
+    assert [rated[i].kept for i in (60, 61, 62)] == [False, True, False]
+    assert all(r.kept or r.base_failed for i, r in rated.items() if i not in (60, 62))
+    found = {r.reference_lang: r for r in quality.language_references(table).collect()}
+    assert "incomprehensibly" in found["en"].common and found["xx"].common == found["yy"].common == found[None].common
+
+
 def test_distance(spark):
     from pyspark.sql import functions as F
 
