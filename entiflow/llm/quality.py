@@ -159,18 +159,21 @@ def rate_documents(documents: DataFrame) -> DataFrame:
     rated = with_characters(whole).withColumn("words", words_of(F.col("text")))
     rated = rated.withColumn("n_repeat_words", repeat_words(F.col("words")).cast("long"))
     rated = rated.join(references, F.expr("lang <=> reference_lang"), "left")
-    n, common = F.size("words"), F.array(*(F.coalesce(F.size(F.array_remove("words", F.get("common", F.lit(i)))), F.size("words"))
-                                           for i in range(COMMON_WORDS)))
+    # Common words are taken away one after the other, most frequent first, so that each has fewer left to look at.
+    left = F.aggregate(
+        F.coalesce("common", F.array().cast("array<string>")), F.struct(F.col("words").alias("rest"), F.array().cast("array<int>").alias("sizes")),
+        lambda a, word: F.struct(F.array_remove(a["rest"], word).alias("rest"), F.concat(a["sizes"], F.array(F.size(a["rest"]))).alias("sizes")),
+        lambda a: F.concat(a["sizes"], F.array(F.size(a["rest"]))))
     rated = rated.select(
         "document", "character_shares", "word_shares", "n_characters", "word_chars", "n_symbols", "n_repeat_words",
-        n.cast("long").alias("n_words"), F.slice(F.transform(common, lambda rest: n - rest), 1, F.size("common")).alias("common"),
+        F.size("words").cast("long").alias("n_words"), left.alias("left"),
         F.filter(F.split("text", "\n"), lambda line: F.length(F.btrim(line, F.lit(" " + BLANKS))) > 0).alias("lines"))
-    named = F.aggregate("common", F.lit(0), lambda a, x: a + x)
+    counts = F.transform("left", lambda size, i: size - F.coalesce(F.get("left", i + 1), F.lit(0)))
     distances = {
         "character_distance": F.when(F.col("word_chars") >= MIN_CHARACTERS, js_distance(
             shares(F.col("n_characters"), F.col("word_chars")), F.col("character_shares"))),
         "word_distance": F.when(F.col("n_words") >= MIN_JUDGED_WORDS, js_distance(
-            shares(F.concat("common", F.array(F.col("n_words").cast("int") - named)), F.col("n_words")), F.col("word_shares")))}
+            shares(counts, F.col("n_words")), F.col("word_shares")))}
     rated = rated.withColumns({
         **distances, "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))})
