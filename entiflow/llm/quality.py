@@ -93,14 +93,12 @@ def language_references(documents: DataFrame) -> DataFrame:
     ranked = Window.partitionBy(*key).orderBy(F.desc("count"), "word")
     top = counts.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= COMMON_WORDS)
     top = top.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
-    totals = counts.groupBy(*key).agg(F.sum("count").alias("total"))
-    known = shares(F.col("top.count"), F.col("total"))
-    same = "a.whole = b.whole AND a.lang <=> b.lang"
-    words = totals.alias("a").join(top.alias("b"), F.expr(same)).select(
-        "a.whole", "a.lang", F.struct(F.col("top.word").alias("common"), F.concat(known, F.array(
-            1 - F.aggregate(known, F.lit(0.0), lambda a, x: a + x))).alias("word_shares")).alias("words"))
-    found = materialize(characters.alias("a").join(words.alias("b"), F.expr(same)).select(
-        "a.whole", "a.lang", "documents", F.struct("character_shares", "words.*").alias("reference")), "references")
+    # Every document with words adds the same weight, so the sum of all words needs no further pass.
+    known = F.coalesce(shares(F.col("top.count"), F.col("documents") * F.lit(float(DOCUMENT_WEIGHT))), F.array().cast("array<double>"))
+    found = materialize(characters.alias("a").join(top.alias("b"), F.expr("a.whole = b.whole AND a.lang <=> b.lang"), "left").select(
+        "a.whole", "a.lang", "documents", F.struct(
+            "character_shares", F.coalesce("top.word", F.array().cast("array<string>")).alias("common"),
+            F.concat(known, F.array(1 - F.aggregate(known, F.lit(0.0), lambda a, x: a + x))).alias("word_shares")).alias("reference")), "references")
     discard(counted)
     every = found.filter("whole").select(F.col("reference").alias("every"))
     return found.filter("NOT whole").crossJoin(F.broadcast(every)).select(
