@@ -158,20 +158,21 @@ def rate_documents(documents: DataFrame) -> DataFrame:
     rated = rated.withColumn("n_repeat_words", repeat_words(F.col("words")).cast("long"))
     rated = rated.join(references, F.expr("lang <=> reference_lang"), "left")
     # Common words are taken away one after the other, most frequent first, so that each has fewer left to look at.
-    left = F.aggregate(
+    # The counts come out whole: an expression used twice would be computed for each use once a filter follows.
+    counts = F.aggregate(
         F.coalesce("common", F.array().cast("array<string>")), F.struct(F.col("words").alias("rest"), F.array().cast("array<int>").alias("sizes")),
         lambda a, word: F.struct(F.array_remove(a["rest"], word).alias("rest"), F.concat(a["sizes"], F.array(F.size(a["rest"]))).alias("sizes")),
-        lambda a: F.concat(a["sizes"], F.array(F.size(a["rest"]))))
+        lambda a: bound(F.concat(a["sizes"], F.array(F.size(a["rest"]))), lambda sizes: F.transform(
+            sizes, lambda size, i: size - F.coalesce(F.get(sizes, i + 1), F.lit(0)))))
     rated = rated.select(
         "document", "character_shares", "word_shares", "n_characters", "word_chars", "n_symbols", "n_repeat_words",
-        F.size("words").cast("long").alias("n_words"), left.alias("left"),
+        F.size("words").cast("long").alias("n_words"), counts.alias("counts"),
         F.filter(F.split("text", "\n"), lambda line: F.length(F.btrim(line, F.lit(" " + BLANKS))) > 0).alias("lines"))
-    counts = F.transform("left", lambda size, i: size - F.coalesce(F.get("left", i + 1), F.lit(0)))
     distances = {
         "character_distance": F.when(F.col("word_chars") >= MIN_CHARACTERS, js_distance(
             shares(F.col("n_characters"), F.col("word_chars")), F.col("character_shares"))),
         "word_distance": F.when(F.col("n_words") >= MIN_JUDGED_WORDS, js_distance(
-            shares(counts, F.col("n_words")), F.col("word_shares")))}
+            shares(F.col("counts"), F.col("n_words")), F.col("word_shares")))}
     rated = rated.withColumns({
         **distances, "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))})
