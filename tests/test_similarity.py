@@ -42,6 +42,25 @@ def test_prefix_filter_finds_every_pair(spark):
         assert got == want
 
 
+def _named(spark, names):
+    df = spark.createDataFrame([(f"e{i:02d}", n) for i, n in enumerate(names)], "id string, name string")
+    return df.select("id", similarity.trigrams(F.col("name")).alias("grams"))
+
+
+def test_pairs_are_checked_where_they_meet(spark):
+    plan = similarity.similar_pairs(_named(spark, ["Acme Ltd", "Acme"]), 0.6, strict=True)._jdf.queryExecution().toString()
+    plan = plan[plan.index("== Physical Plan =="):]
+    assert plan.index("FlatMapGroupsInArrow") < plan.index("Exchange")  # pairs are not shuffled any more
+
+
+def test_entities_of_a_common_trigram_are_dealt_to_several_tasks(spark, monkeypatch):
+    items = _named(spark, [f"Acme {word} Ltd" for word in ("North", "Norths", "South", "Souths", "East", "North", "Easts")])
+    whole = {tuple(r) for r in similarity.similar_pairs(items, 0.6, strict=True).collect()}
+    monkeypatch.setattr(similarity, "TILE", 2)
+    dealt = [tuple(r) for r in similarity.similar_pairs(items, 0.6, strict=True).collect()]
+    assert len(dealt) == len(whole) and set(dealt) == whole and len(whole) > 3
+
+
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_root):
     path = os.path.join(data_root, request.param)
