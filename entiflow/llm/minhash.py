@@ -21,9 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entiflow.llm.simhash import smallest_linked
 from entiflow.llm.words import hash_windows, hash_words, slices, utf8
-from entiflow.operators.graph import connected_components
+from entiflow.operators.graph import connected_components, smallest_linked
 from entiflow.session import discard, materialize
 from entiflow.tables import read_table
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entiflow.llm.words import slices, utf8, word_spans
-from entiflow.operators.graph import connected_components
+from entiflow.operators.graph import connected_components, smallest_linked
 from entiflow.session import materialize
 from entiflow.tables import read_table
 
@@ -102,20 +102,6 @@ def close_links(points: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*left, np.empty(0, int)]), np.concatenate([*right, np.empty(0, int)])
 
 
-def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of n positions the smallest position that it is linked with, over any number of links."""
-    label = np.arange(n)
-    while True:
-        new = label.copy()
-        np.minimum.at(new, a, label[b])
-        np.minimum.at(new, b, label[a])
-        np.minimum.at(new, label, new.copy())
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def shard_links(points: DataFrame, bits: int) -> DataFrame:
     """(src, dst) links that connect all distinct ``fingerprint`` values within ``bits`` of each other.
 

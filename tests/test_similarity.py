@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -61,6 +62,20 @@ def test_entities_of_a_common_trigram_are_dealt_to_several_tasks(spark, monkeypa
     assert len(dealt) == len(whole) and set(dealt) == whole and len(whole) > 3
 
 
+def _companies(spark):
+    """Made-up records: 20 of one company in each of two systems, half of them with another revenue, and one of a company alone."""
+    rows = [(f"{system}{i:02d}", system, {"name": "Nordic Foods Trading", "revenue": 5000 * (i % 2)}) for system in ("crm", "erp") for i in range(20)]
+    rows.append(("crm99", "crm", {"name": "Zeta"}))
+    return spark.createDataFrame([(f"id-{c}", c, system, json.dumps(bag)) for c, system, bag in rows],
+                                 "entity_id string, canonical_id string, source_system string, attributes string")
+
+
+def test_duplicates_are_linked_without_all_their_pairs(spark):
+    found = [(r.src, r.dst) for r in similarity.duplicate_links(_companies(spark), "id").collect()]
+    assert len(found) == 39  # of 400 pairs
+    assert len(_union_find(found)) == 40 and set(_union_find(found).values()) == {"id-crm00"}
+
+
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_root):
     path = os.path.join(data_root, request.param)
