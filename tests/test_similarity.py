@@ -76,6 +76,12 @@ def test_duplicates_are_linked_without_all_their_pairs(spark):
     assert len(_union_find(found)) == 40 and set(_union_find(found).values()) == {"id-crm00"}
 
 
+def test_links_for_a_merge_need_the_score(spark):
+    found = [(r.src, r.dst) for r in similarity.duplicate_links(_companies(spark), "canonical_id", 80).collect()]
+    assert len(found) == 38  # of 200 pairs
+    assert set(_union_find(found).values()) == {"crm00", "crm01"}
+
+
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_root):
     path = os.path.join(data_root, request.param)
