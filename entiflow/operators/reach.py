@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..session import discard, materialize
+from . import graph
 from .graph import graph_roots
 from .timeseries import monthly_readings
 
@@ -62,33 +63,90 @@ def reached_in_force(links: DataFrame) -> DataFrame:
             return known.drop("fresh")
 
 
+def _joined_ways(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The ways of ``first`` with those of ``second`` that go on from their ends, in the months that both have."""
+    onward = second.select(F.col("parent").alias("child"), F.col("child").alias("next"), "era", F.col("mask").alias("onward"))
+    return (first.join(onward, ["child", "era"])
+            .select("parent", F.col("next").alias("child"), "era", F.col("mask").bitwiseAND(F.col("onward")).alias("mask"))
+            .filter("mask != 0 AND parent != child"))
+
+
+def _merged(ways: DataFrame) -> DataFrame:
+    return ways.groupBy("parent", "child", "era").agg(F.bit_or("mask").alias("mask"))
+
+
+def _behind_hubs(links: DataFrame, hubs: DataFrame, plain: DataFrame) -> DataFrame:
+    """All that ``hubs`` reach, themselves included. ``plain`` has what others reach without passing a hub."""
+    direct = links.join(hubs, ["parent", "era"], "left_semi")
+    near = materialize(_merged(direct.unionByName(_joined_ways(direct, plain))), "near")
+    between = reached_in_force(near.join(hubs.withColumnRenamed("parent", "child"), ["child", "era"], "left_semi").select(near.columns))
+    own = hubs.select("parent", F.col("parent").alias("child"), "era", F.lit(-1).cast("long").alias("mask"))
+    return materialize(_merged(near.unionByName(_joined_ways(between, near)).unionByName(between).unionByName(own)), "behind")
+
+
+def _by_month(members: DataFrame, reported: DataFrame) -> DataFrame:
+    """A row for each row of ``members`` and month of its mask, with the ``place`` of the month and the member's ``revenue`` in it."""
+    return (members.join(reported, ["child", "era"], "left")
+            .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(MASK_MONTHS - 1))))
+            .filter(F.col("mask").bitwiseAND(_bit("place")) != 0)
+            .withColumn("revenue", F.col("by_place")[F.col("place")]).drop("by_place", "mask"))
+
+
 def group_revenue(edges: DataFrame, series: DataFrame) -> DataFrame:
     """Revenue of each month over every corporate group: an entity and all it owns, directly or through others.
 
     A month's ownership is what is in force at its first instant. Every member counts once,
     whatever ways lead to it. Only months with a revenue reading and entities that own
     another one then have a row.
+
+    Searches stop at hubs, which own very many. Owners that reach the same hubs in a month share
+    the figures of all behind these, and members that are there too are taken off their own.
+    So the work doesn't grow with the owners of a hub times its members.
     """
     readings = materialize(monthly_readings(series).select("entity_id", "month_start", "revenue"), "readings")
     order = F.row_number().over(Window.orderBy("month_start")) - 1  # one row for each calendar month
     months = readings.select("month_start").distinct().select(
         "month_start", F.floor(order / MASK_MONTHS).cast("int").alias("era"), (order % MASK_MONTHS).cast("int").alias("place"))
     links = materialize(ownership_in_force(edges, months), "ownership")
-    owners = links.groupBy("parent", "era").agg(F.bit_or("mask").alias("mask")).withColumn("child", F.col("parent"))
-    members = reached_in_force(links).unionByName(owners)
+    hubs = materialize(links.groupBy("parent", "era").agg(F.count("*").alias("n")).filter(F.col("n") > graph.HUB).drop("n"), "hubs")
+    owners = (links.groupBy("parent", "era").agg(F.bit_or("mask").alias("mask"))
+              .select("parent", F.col("parent").alias("child"), "era", "mask"))
+    plain = reached_in_force(links.join(hubs, ["parent", "era"], "left_anti").select(links.columns))
+    members = plain.unionByName(owners)
+
+    # The hubs that an owner reaches in each month, and all that lies behind each such set of hubs.
+    met = materialize(members.join(hubs.withColumnRenamed("parent", "child"), ["child", "era"], "left_semi")
+                      .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(MASK_MONTHS - 1))))
+                      .filter(F.col("mask").bitwiseAND(_bit("place")) != 0)
+                      .groupBy("parent", "era", "place").agg(F.array_sort(F.collect_set("child")).alias("hubs")), "met")
+    shared = materialize(met.groupBy("hubs", "era").agg(F.bit_or(_bit("place")).alias("months")).withColumn("parent", F.explode("hubs"))
+                         .join(_behind_hubs(links, hubs, plain), ["parent", "era"])
+                         .groupBy("hubs", "era", "child").agg(F.bit_or(F.col("mask").bitwiseAND(F.col("months"))).alias("mask"))
+                         .filter("mask != 0"), "shared")
+    twice = (members.join(met.groupBy("parent", "era", "hubs").agg(F.bit_or(_bit("place")).alias("months")), ["parent", "era"])
+             .join(shared.withColumnRenamed("mask", "there"), ["hubs", "era", "child"])
+             .select("parent", "child", "era", F.col("mask").bitwiseAND(F.col("months")).bitwiseAND(F.col("there")).alias("mask")))
+
     # A member brings its readings of an era as one short list, so that pairs are joined once, not once a month.
     reported = (readings.join(F.broadcast(months), "month_start")
                 .groupBy(F.col("entity_id").alias("child"), "era")
                 .agg(F.map_from_entries(F.collect_list(F.struct("place", "revenue"))).alias("by_place")))
-    by_month = (members.join(reported, ["child", "era"], "left")
-                .select("parent", "child", "era", "mask", "by_place", F.explode(F.sequence(F.lit(0), F.lit(MASK_MONTHS - 1))).alias("place"))
-                .filter(F.col("mask").bitwiseAND(_bit("place")) != 0)
-                .select("parent", "era", "place", (F.col("parent") == F.col("child")).alias("own"), F.col("by_place")[F.col("place")].alias("revenue")))
-    groups = by_month.groupBy("parent", "era", "place").agg(
-        F.count("*").alias("member_count"), F.count("revenue").alias("reporting_count"),
-        F.sum("revenue").alias("group_revenue"), F.max(F.when(F.col("own"), F.col("revenue"))).alias("own_revenue"))
-    return groups.join(F.broadcast(months), ["era", "place"]).select(
-        "month_start", F.col("parent").alias("entity_id"), "member_count", "reporting_count", "group_revenue", "own_revenue")
+    signed = members.withColumn("sign", F.lit(1)).unionByName(twice.withColumn("sign", F.lit(-1)))
+    revenue, off = F.col("revenue"), F.col("sign") < 0
+    groups = _by_month(signed, reported).groupBy("parent", "era", "place").agg(
+        F.sum("sign").alias("members"), F.sum(F.when(revenue.isNotNull(), F.col("sign"))).alias("reporting"),
+        F.sum(F.when(off, -revenue).otherwise(revenue)).alias("total"),
+        F.max(F.when((F.col("parent") == F.col("child")) & ~off, revenue)).alias("own_revenue"))
+    of_hubs = _by_month(shared, reported).groupBy("hubs", "era", "place").agg(
+        F.count("*").alias("hub_members"), F.count("revenue").alias("hub_reporting"), F.sum("revenue").alias("hub_total"))
+
+    def both(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)) + F.coalesce(f"hub_{name}", F.lit(0))
+
+    return (groups.join(met.join(of_hubs, ["hubs", "era", "place"]), ["parent", "era", "place"], "left")
+            .join(F.broadcast(months), ["era", "place"]).select(
+                "month_start", F.col("parent").alias("entity_id"), both("members").alias("member_count"), both("reporting").alias("reporting_count"),
+                F.when(both("reporting") > 0, both("total")).cast("decimal(25,2)").alias("group_revenue"), "own_revenue"))
 
 
 def _spread(start: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
