@@ -8,7 +8,7 @@ import pytest
 
 from entiflow.operators import graph
 
-REPORTS = [graph.path_revenue_sum, graph.relationship_network]
+REPORTS = [graph.path_revenue_sum, graph.relationship_network, graph.path_recurrence_count]
 
 
 @pytest.mark.parametrize("report", REPORTS)
