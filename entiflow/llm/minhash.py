@@ -6,9 +6,10 @@ whose sketches share that run. Sets of one list meet in a task. There the overla
 retained values estimate the likeness over the sketch of each union, and pairs that may reach
 the limit are confirmed on the full sets.
 
-Copies are one set, and lists with the same members are compared once. A long list is cut into
-parts, and every two parts meet, so no task holds a whole list. A task returns no pairs, only
-a link from each set to the first of those it is connected with.
+Copies are one set, and lists with the same members are compared once. Near copies share many
+lists with slightly different members, so such lists are joined into one where that sends fewer
+texts. A long list is cut into parts, and every two parts meet, so no task holds a whole list. A
+task returns no pairs, only a link from each set to the first of those it is connected with.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entiflow.llm.words import hash_windows, hash_words, slices, utf8
@@ -68,21 +69,36 @@ def sketches(documents: DataFrame, shingle: int) -> DataFrame:
     return rows.mapInArrow(run, "row long, doc_id long, text string, n_shingles long, bytes int, digest binary, keys array<long>")
 
 
+def _parts(n: str, size: str) -> Column:
+    """In how many parts so many sets with texts of so many bytes are compared."""
+    return F.greatest(F.ceil(F.col(n) / PART_SETS), F.ceil(F.col(size) / PART_BYTES)).cast("int")
+
+
 def meetings(sets: DataFrame) -> DataFrame:
     """``row`` and ``meeting``: which sets are to be compared with each other.
 
-    ``sets`` holds ``row``, ``keys`` and ``bytes``.
+    ``sets`` holds ``row``, ``keys`` and ``bytes``. Lists that share sets, directly or through
+    others, form a family. It meets as a whole where that sends fewer texts than its lists do.
     """
     keyed = sets.select("row", F.explode("keys").alias("key"))
     # Most runs belong to one set, and their keys go no further.
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     members = materialize(keyed.join(shared, "key").join(sets.select("row", "bytes"), "row"), "members")
-    lists = members.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("row")).alias("members"), F.sum("bytes").alias("bytes"))
-    parts = F.greatest(F.ceil(F.col("n") / PART_SETS), F.ceil(F.col("bytes") / PART_BYTES)).cast("int")
-    distinct = lists.groupBy("n", "members").agg(F.min("key").alias("key"), F.max(parts).alias("parts"))
+    lists = materialize(members.groupBy("key").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("row")).alias("members"), F.sum("bytes").alias("bytes"), F.min("row").alias("first"))
+        .groupBy("n", "members").agg(F.min("key").alias("key"), F.max(_parts("n", "bytes")).alias("parts"), F.min("first").alias("first")), "lists")
+    listed = members.join(lists, "key")
+    families = connected_components(listed.select(F.col("row").alias("src"), F.col("first").alias("dst")).distinct())
+    whole = (families.join(members.select("row", "bytes").distinct(), F.col("id") == F.col("row"))
+             .groupBy("component").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+             .select("component", F.col("n"), _parts("n", "bytes").alias("together")))
+    apart = (lists.join(families, F.col("first") == F.col("id")).groupBy("component").agg(F.sum(F.col("n") * F.col("parts")).alias("sent")))
+    met_whole = materialize(whole.join(apart, "component").filter(F.col("n") * F.col("together") <= F.col("sent"))
+                            .join(families, "component").select(F.col("id").alias("row"), F.col("component").alias("key"), F.col("together").alias("parts")), "families")
+    to_meet = met_whole.unionByName(listed.join(met_whole.select("row"), "row", "left_anti").select("row", "key", "parts"))
     own = F.pmod(F.xxhash64("row", "key"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    return (members.join(distinct, "key").select("row", "key", own.alias("own"), other.alias("other"))
+    return (to_meet.select("row", "key", own.alias("own"), other.alias("other"))
             .select("row", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("meeting")))
 
 

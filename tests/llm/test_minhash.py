@@ -64,6 +64,17 @@ def test_long_lists_are_compared_in_parts(spark, made_up, monkeypatch):
     assert found(minhash.near_duplicates(documents(spark, made_up))) == dict(enumerate(expected(made_up)))
 
 
+def test_overlapping_lists_meet_as_one(spark):
+    rng = random.Random(5)
+    # Made-up near copies of one text: each shares dozens of lists with ever different others.
+    base = words(rng, 150)
+    texts = [edited(rng, base, 3) + f" end{i}" for i in range(60)]
+    rows = minhash.sketches(documents(spark, texts), 5)
+    met = minhash.meetings(rows.select("row", "keys", "bytes"))
+    assert met.select("row").distinct().count() == 60
+    assert met.distinct().count() == 60
+
+
 def test_empty_table_missing_ids_and_clashing_columns(spark):
     assert minhash.near_duplicates(documents(spark, [])).count() == 0
     text = "one two three four five six"
