@@ -84,10 +84,9 @@ def _behind_hubs(links: DataFrame, hubs: DataFrame, plain: DataFrame) -> DataFra
     return materialize(_merged(near.unionByName(_joined_ways(between, near)).unionByName(between).unionByName(own)), "behind")
 
 
-def _by_month(members: DataFrame, reported: DataFrame) -> DataFrame:
+def _by_month(members: DataFrame) -> DataFrame:
     """A row for each row of ``members`` and month of its mask, with the ``place`` of the month and the member's ``revenue`` in it."""
-    return (members.join(reported, ["child", "era"], "left")
-            .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(MASK_MONTHS - 1))))
+    return (members.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(MASK_MONTHS - 1))))
             .filter(F.col("mask").bitwiseAND(_bit("place")) != 0)
             .withColumn("revenue", F.col("by_place")[F.col("place")]).drop("by_place", "mask"))
 
@@ -133,11 +132,14 @@ def group_revenue(edges: DataFrame, series: DataFrame) -> DataFrame:
                 .agg(F.map_from_entries(F.collect_list(F.struct("place", "revenue"))).alias("by_place")))
     signed = members.withColumn("sign", F.lit(1)).unionByName(twice.withColumn("sign", F.lit(-1)))
     revenue, off = F.col("revenue"), F.col("sign") < 0
-    groups = _by_month(signed, reported).groupBy("parent", "era", "place").agg(
+    # Members go to their owner before they are taken apart by month, as that makes many rows of each.
+    gathered = (signed.join(reported, ["child", "era"], "left").withColumn("own", (F.col("parent") == F.col("child")) & ~off)
+                .drop("child").repartition("parent", "era"))
+    groups = _by_month(gathered).groupBy("parent", "era", "place").agg(
         F.sum("sign").alias("members"), F.sum(F.when(revenue.isNotNull(), F.col("sign"))).alias("reporting"),
         F.sum(F.when(off, -revenue).otherwise(revenue)).alias("total"),
-        F.max(F.when((F.col("parent") == F.col("child")) & ~off, revenue)).alias("own_revenue"))
-    of_hubs = _by_month(shared, reported).groupBy("hubs", "era", "place").agg(
+        F.max(F.when(F.col("own"), revenue)).alias("own_revenue"))
+    of_hubs = _by_month(shared.join(reported, ["child", "era"], "left")).groupBy("hubs", "era", "place").agg(
         F.count("*").alias("hub_members"), F.count("revenue").alias("hub_reporting"), F.sum("revenue").alias("hub_total"))
 
     def both(name: str) -> Column:
